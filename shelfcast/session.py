@@ -62,6 +62,20 @@ def local_path(path: str) -> str:
     return path
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send functions of ``module_name`` to Python workers by value.
+
+    Operators that run Python on executors (``mapInArrow``) then work even
+    where the package is installed only on the driver, as in notebooks or
+    local sessions; a cluster install is picked up all the same.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def join_path(base: str, *parts: str) -> str:
     out = base.rstrip("/")
     for p in parts:
@@ -69,4 +83,4 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-__all__ = ["checkpoint_dir", "scratch_path", "cut_lineage", "local_path", "join_path"]
+__all__ = ["checkpoint_dir", "scratch_path", "cut_lineage", "local_path", "join_path", "ship_by_value"]
