@@ -229,6 +229,7 @@ def top_n(
     by: Sequence[str] = (),
     keep: Sequence[str] = ("store",),
     limit: int = BROADCAST_BYTES_LIMIT,
+    single_precision: bool = False,
 ) -> DataFrame:
     """The ``n`` best-scored products per store row that it does not buy.
 
@@ -237,6 +238,10 @@ def top_n(
     of an int column (rows with NULL or n < 1 give nothing).  Order: score
     descending, then product code ascending; ``rank`` is 1-based.  Output:
     by..., keep..., rank, product, score.
+
+    ``single_precision`` ranks with a float32 product, about twice as fast;
+    near-ties may then swap or trade places at the cut, while the reported
+    scores stay exact float64 dot products.
     """
     by, keep = list(by), list(keep)
     schema = T.StructType([stores.schema[c] for c in by + keep] + [
@@ -264,7 +269,10 @@ def top_n(
                     codes = pa.array(codes, pa.string())
                     for s in range(0, len(idx), SUB_BLOCK):
                         rows = idx[s:s + SUB_BLOCK]
-                        scores = feats[rows] @ matrix.T
+                        if single_precision:
+                            scores = feats[rows].astype(np.float32) @ matrix.T.astype(np.float32)
+                        else:
+                            scores = feats[rows] @ matrix.T
                         p = scores.shape[1]
                         masked = np.where(_marks(batch, rows, "bought", first, p), np.nan, -scores)
                         order = np.argsort(masked, axis=1, kind="stable")
@@ -282,7 +290,8 @@ def top_n(
                         cols = {c: batch.column(c).take(take) for c in by + keep}
                         cols["rank"] = pa.array((kk + 1).astype(np.int32), pa.int32())
                         cols["product"] = codes.take(pa.array(cc, pa.int64()))
-                        cols["score"] = pa.array(scores[rr, cc], pa.float64())
+                        exact = np.einsum("ij,ij->i", feats[rows][rr], matrix[cc])
+                        cols["score"] = pa.array(exact, pa.float64())
                         yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
         parts.append(stores.mapInArrow(run, schema))
