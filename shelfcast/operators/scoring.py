@@ -61,11 +61,13 @@ def _product_blocks(product_factors: DataFrame, by: Sequence[str], limit: int) -
             hi = min(r["hi"], lo + step - 1)
             if lo <= hi:
                 plans[c][_group_key(r, by)] = (lo, hi)
-    return plans
+    return [p for p in plans if p] or [{}]
 
 
 def _load_chunk(product_factors: DataFrame, by: Sequence[str], ranges: dict) -> dict:
     by = list(by)
+    if not ranges:
+        return {}
     cond = None
     for key, (lo, hi) in ranges.items():
         c = F.col("product_idx").between(lo, hi)
