@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,14 +89,20 @@ def default_by_market_target(spark: SparkSession, tables_dir: str, markets: Sequ
 
 def run_markets(spark: SparkSession, tables_dir: str, target: str, markets: Sequence[str] = BY_MARKET_MARKETS,
                 grid: Mapping[str, Sequence] = BY_MARKET_GRID, repeats: int = 30, parallelism: int = 8) -> None:
-    """Fit, score and write every market not yet recorded as complete in ``target``."""
+    """Fit, score and write every market not yet recorded as complete in ``target``.
+
+    Markets search concurrently (each market is its own model); their table
+    writes are serialised, and each is recorded once committed.
+    """
     done = sinks.completed(spark, target)
     todo = [m for m in markets if m not in done]
     if not todo:
         return
     ratings = cut_lineage(ratings_by_market(load_current(spark, tables_dir)).where(F.col("market").isin(*todo)))
     descriptions = stocked_descriptions(read_catalog(spark, tables_dir))
-    for m in todo:
+    write_lock = threading.Lock()
+
+    def one(m):
         matrix = build_matrix(ratings.where(F.col("market") == F.lit(m)).drop("market"))
         result = search_market(matrix, grid, repeats, parallelism)
         models = join_path(target, "_models", f"market={m}")
@@ -105,8 +113,12 @@ def run_markets(spark: SparkSession, tables_dir: str, target: str, markets: Sequ
         sf = spark.read.parquet(join_path(models, "stores"))
         pf = spark.read.parquet(join_path(models, "products"))
         out = scored_pairs(sf, pf, descriptions).withColumn("market", F.lit(m))
-        sinks.write_partitions(out, target, by=["market"])
-        sinks.mark_complete(spark, target, m, json.dumps(result.best, default=str))
+        with write_lock:
+            sinks.write_partitions(out, target, by=["market"])
+            sinks.mark_complete(spark, target, m, json.dumps(result.best, default=str))
+
+    with ThreadPoolExecutor(len(todo)) as pool:
+        list(pool.map(one, todo))
 
 
 def read_predictions(spark: SparkSession, target: str, markets: Sequence[str]) -> DataFrame:
