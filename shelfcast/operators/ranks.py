@@ -112,9 +112,7 @@ def order_statistics(
             finish = [a for a in active if a["cnt"] <= exact_limit or a["stuck"]]
             refine = [a for a in active if not (a["cnt"] <= exact_limit or a["stuck"])]
             if finish:
-                st = _state_frame(spark, finish, by, state_schema)
-                cand = pop.join(_small(st), by) if by else pop.crossJoin(F.broadcast(st))
-                cand = cand.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+                cand = _candidates(spark, pop, finish, by, state_schema)
                 w = Window.partitionBy(*by, "target").orderBy("_v")
                 picked = (
                     cand.withColumn("_pos", F.col("below") + F.row_number().over(w) - 1)
@@ -126,9 +124,7 @@ def order_statistics(
                     answers[tuple(r[c] for c in by) + (r["target"],)] = r["_v"]
             active = []
             if refine:
-                st = _state_frame(spark, refine, by, state_schema)
-                cand = pop.join(_small(st), by) if by else pop.crossJoin(F.broadcast(st))
-                cand = cand.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+                cand = _candidates(spark, pop, refine, by, state_schema)
                 hist = cand.groupBy(*by, "target", "k", "below", "lo", "hi",
                                     _bucket(F.col("_v"), F.col("lo"), F.col("hi"), buckets).alias("_b")).agg(
                     F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
@@ -147,14 +143,20 @@ def order_statistics(
                     active.append({**{c: r[c] for c in by}, "target": r["target"], "k": r["k"],
                                    "lo": r["_bmin"], "hi": r["_bmax"], "below": r["_before"],
                                    "cnt": r["_c"], "stuck": stuck})
-        out_rows = []
+        # The result is one row per group: build it from the collected state
+        # so later uses never recompute the population.
+        per_group: dict[tuple, dict] = {}
         for r in state_rows:
-            out_rows.append(tuple(r[c] for c in by) + (r["target"], answers.get(tuple(r[c] for c in by) + (r["target"],))))
-        long_schema = T.StructType([pop.schema[c] for c in by] + [T.StructField("target", T.StringType()),
-                                                                   T.StructField("value", vtype)])
-        long = spark.createDataFrame(out_rows, long_schema)
-        wide = long.groupBy(*by).pivot("target", labels).agg(F.first("value")) if labels else long
-        return stats.select(*by, "n").join(_small(wide), by, "left") if by else stats.select("n").crossJoin(wide)
+            g = tuple(r[c] for c in by)
+            per_group.setdefault(g, {"n": r["n"]})[r["target"]] = answers.get(g + (r["target"],))
+        if not by and not per_group:
+            per_group[()] = {"n": 0}
+        out_schema = T.StructType(
+            [pop.schema[c] for c in by] + [T.StructField("n", T.LongType())]
+            + [T.StructField(lab, vtype) for lab in labels]
+        )
+        rows = [g + (v["n"],) + tuple(v.get(lab) for lab in labels) for g, v in per_group.items()]
+        return spark.createDataFrame(rows, out_schema)
     finally:
         pop.unpersist()
 
@@ -163,6 +165,26 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
+def _candidates(spark, pop: DataFrame, rows: list[dict], by: list[str], schema: T.StructType) -> DataFrame:
+    """Population rows inside each target's current interval, tagged with the target's state.
+
+    With groups, the state (one row per group and target) is broadcast and
+    joined on the group columns; without, each target is a literal filter.
+    """
+    if by:
+        cand = pop.join(_small(_state_frame(spark, rows, by, schema)), by)
+        return cand.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+    parts = None
+    vtype = schema["lo"].dataType
+    for r in rows:
+        lo, hi = F.lit(r["lo"]).cast(vtype), F.lit(r["hi"]).cast(vtype)
+        part = pop.where((F.col("_v") >= lo) & (F.col("_v") <= hi)).select(
+            "_v", F.lit(r["target"]).alias("target"), F.lit(r["k"]).cast("long").alias("k"),
+            lo.alias("lo"), hi.alias("hi"), F.lit(r["below"]).cast("long").alias("below"))
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
+
+
 def _state_frame(spark, rows, by, schema) -> DataFrame:
     if len(rows) > STATE_BROADCAST_LIMIT:
         raise ValueError("too many (group, rank) targets for one selection")
