@@ -6,15 +6,15 @@ Structured Streaming query reads the folder with the declared schema and a
 
 * codes are normalised (trimmed; all-digit store codes left-padded to 7
   digits, SKU codes to 6; market upper-cased) and each row is checked;
-* bad rows go to ``quarantine`` with the first failing check as reason;
-* good rows are appended to ``accepted``, the upsert log; the current table
-  is that log resolved per (market, store, SKU, period_end): greatest load
-  first, then greatest quantity, NULL lowest - the same rule as a batch run,
-  so late rows are applied, never dropped;
+* bad rows form ``quarantine``, with the first failing check as reason;
+* good rows form ``accepted``, the upsert log; the current table is that log
+  resolved per (market, store, SKU, period_end): greatest load first, then
+  greatest quantity, NULL lowest - the same rule as a batch run, so late
+  rows are applied, never dropped;
 * per load, a summary row (rows, bad, late, repeats) and its greatest
   period_end are written to ``loads``;
 * rows behind a 14-day event-time watermark (greatest period_end of all
-  earlier loads minus 14 days) are reported in ``late``.
+  earlier loads minus 14 days) form ``late``.
 
 Every output of a micro-batch is written under ``batch=<id>`` with
 overwrite, and the stream checkpoint records which files each batch holds,
@@ -109,7 +109,14 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class FeedSink:
-    """``foreachBatch`` handler writing the feed's outputs under ``target``."""
+    """``foreachBatch`` handler writing the feed's outputs under ``target``.
+
+    Per micro-batch: one pass gathers per-load statistics, the watermarks of
+    the batch's loads follow from those of all earlier loads, then every row
+    is written once to ``rows`` with its check result, watermark and late
+    flag, and the per-load summary to ``loads``.  Quarantine, the upsert log
+    and the late rows are views of ``rows``.
+    """
 
     def __init__(self, target: str):
         self.target = target
@@ -119,26 +126,28 @@ class FeedSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        part = f"batch={batch_id}"
+        checked = normalised(batch).persist()
         try:
-            part = f"batch={batch_id}"
-            quarantined(batch).write.mode("overwrite").parquet(join_path(self.path("quarantine"), part))
-            accepted(batch).write.mode("overwrite").parquet(join_path(self.path("accepted"), part))
-            stats = load_stats(batch)
+            stats = load_stats(checked.select(*FEED_COLUMNS)).persist()
             earlier = _read_or_none(spark, self.path("loads"))
             history = stats.select("load_id", "max_period_end")
             if earlier is not None:
                 history = history.unionByName(
                     earlier.where(F.col("batch") != batch_id).select("load_id", "max_period_end"))
-            marks = watermarks(history)
-            late = late_rows(batch, marks)
-            late.write.mode("overwrite").parquet(join_path(self.path("late"), part))
-            late_counts = late.groupBy("load_id").agg(F.count(F.lit(1)).alias("late"))
+            marks = watermarks(history).join(stats.select("load_id"), "load_id").persist()
+            rows = checked.join(F.broadcast(marks), "load_id", "left").withColumn(
+                "late", F.coalesce(F.col("period_end") < F.col("watermark"), F.lit(False)))
+            rows.write.mode("overwrite").parquet(join_path(self.path("rows"), part))
+            written = spark.read.parquet(join_path(self.path("rows"), part))
+            late_counts = written.where("late").groupBy("load_id").agg(F.count(F.lit(1)).alias("late"))
             summary = stats.join(late_counts, "load_id", "left").withColumn(
                 "late", F.coalesce(F.col("late"), F.lit(0)).cast("long"))
             summary.write.mode("overwrite").parquet(join_path(self.path("loads"), part))
+            marks.unpersist()
+            stats.unpersist()
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
 
 def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str | None = None,
@@ -165,7 +174,21 @@ def run_ingest(spark: SparkSession, landing: str, target: str, files_per_batch:
 
 
 def read_output(spark: SparkSession, target: str, name: str) -> DataFrame:
-    return spark.read.parquet(join_path(target, name)).drop("batch")
+    """A feed output: 'quarantine', 'accepted' (the upsert log), 'late' or 'loads'."""
+    if name == "loads":
+        return spark.read.parquet(join_path(target, "loads")).drop("batch")
+    rows = spark.read.parquet(join_path(target, "rows"))
+    if name == "quarantine":
+        return rows.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
+    if name == "accepted":
+        return rows.where(F.col("reason").isNull()).select(
+            F.col("_mkt").alias("market"), F.col("_store").alias("store"), F.col("_sku").alias("product"),
+            "period_end", nan_to_null("l90_ty_qty").alias("raw_quantity"), "load_id")
+    if name == "late":
+        return rows.where("late").select(
+            "load_id", "loaded_at", "mkt_cd", "tdlinx_store_cd", "master_pkg_sku_cd", "period_end",
+            "l90_ty_qty", "watermark")
+    raise ValueError(f"unknown feed output {name!r}")
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
