@@ -94,8 +94,9 @@ def watermarks(loads: DataFrame) -> DataFrame:
     return loads.select("load_id", F.date_sub(F.max("max_period_end").over(w), WATERMARK_DAYS).alias("watermark"))
 
 
-def late_rows(df: DataFrame, marks: DataFrame) -> DataFrame:
-    """Rows whose period_end lies before their load's watermark."""
+def late_rows(df: DataFrame) -> DataFrame:
+    """Batch form of the stream's late rows: behind their load's watermark."""
+    marks = watermarks(load_stats(df).select("load_id", "max_period_end"))
     return df.join(F.broadcast(marks), "load_id").where(F.col("period_end") < F.col("watermark")).select(
         "load_id", "loaded_at", "mkt_cd", "tdlinx_store_cd", "master_pkg_sku_cd", "period_end", "l90_ty_qty",
         "watermark")

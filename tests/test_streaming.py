@@ -45,6 +45,11 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
     reasons = sorted(r.reason for r in feed.read_output(spark, target, "quarantine").collect())
     assert reasons == ["market", "quantity_nan", "sku_code", "store_code"]
 
+    everything = spark.createDataFrame(rows, DEPLETIONS_SCHEMA)
+    # repr keeps NaN comparable
+    assert sorted(map(repr, feed.read_output(spark, target, "quarantine").collect())) == sorted(
+        map(repr, feed.quarantined(everything).collect()))
+    assert sorted(feed.read_output(spark, target, "late").collect()) == sorted(feed.late_rows(everything).collect())
     late = feed.read_output(spark, target, "late").collect()
     assert [(r.load_id, r.tdlinx_store_cd, r.watermark) for r in late] == [(3, "7654321", dt.date(2026, 2, 22))]
 
