@@ -77,6 +77,41 @@ def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(path)
 
 
+def read_table_declared(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """A catalog table (``db.table``) bound to ``schema``; fails on a missing or retyped column."""
+    df = spark.read.table(name)
+    check_schema(df.schema, schema, name)
+    return df.select(*[f.name for f in schema.fields])
+
+
+def read_jdbc_declared(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    schema: T.StructType,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    **properties: str,
+) -> DataFrame:
+    """A warehouse table over JDBC, bound to ``schema``.
+
+    With ``partition_column`` (a numeric column such as ``load_id``) and its
+    bounds, Spark reads ``num_partitions`` ranges in parallel instead of one
+    connection pulling the whole table.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None or not num_partitions:
+            raise ValueError("a partitioned JDBC read needs lower_bound, upper_bound and num_partitions")
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    df = reader.options(**properties).load()
+    check_schema(df.schema, schema, table)
+    return df.select(*[f.name for f in schema.fields])
+
+
 def read_depletions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored depletion row, repeats kept, values unchanged."""
     return read_parquet_declared(spark, table_path(tables_dir, "store_depletions"), DEPLETIONS_SCHEMA)

@@ -79,3 +79,17 @@ def test_declared_schema_rejects_changed_table(spark, tables, scratch):
         "load_id", F.col("load_id").cast("string")).write.parquet(broken)
     with pytest.raises(SchemaMismatch):
         read_depletions(spark, scratch)
+
+
+def test_catalog_tables_bind_declared_schema(spark, tables):
+    from shelfcast.sources.tables import CATALOG_SCHEMA, read_catalog, read_table_declared
+
+    name = "shelfcast_test_catalog"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    read_catalog(spark, tables).write.saveAsTable(name)
+    try:
+        assert read_table_declared(spark, name, CATALOG_SCHEMA).count() == read_catalog(spark, tables).count()
+        with pytest.raises(AnalysisException):
+            sinks.write_new_table(read_catalog(spark, tables), name, as_catalog_table=True)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
