@@ -54,7 +54,7 @@ def scored_pairs(store_factors: DataFrame, product_factors: DataFrame, descripti
     return rp.attach_descriptions(scored, descriptions).select(*OUTPUT_COLUMNS)
 
 
-def search_market(matrix: RatingMatrix, grid: Mapping[str, Sequence], repeats: int, parallelism: int = 8):
+def search_market(matrix: RatingMatrix, grid: Mapping[str, Sequence], repeats: int, parallelism: int = 16):
     return grid_search(matrix, grid, repeats=repeats, seed=HOLDOUT_SEED, share=HOLDOUT_SHARE,
                        parallelism=parallelism)
 
@@ -88,7 +88,7 @@ def default_by_market_target(spark: SparkSession, tables_dir: str, markets: Sequ
 
 
 def run_markets(spark: SparkSession, tables_dir: str, target: str, markets: Sequence[str] = BY_MARKET_MARKETS,
-                grid: Mapping[str, Sequence] = BY_MARKET_GRID, repeats: int = 30, parallelism: int = 8) -> None:
+                grid: Mapping[str, Sequence] = BY_MARKET_GRID, repeats: int = 30, parallelism: int = 16) -> None:
     """Fit, score and write every market not yet recorded as complete in ``target``.
 
     Markets search concurrently (each market is its own model); their table
