@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Column metadata on a ``rating`` that still mirrors ``quantity``: no rating
+# transform has been applied yet, so cleaning the quantity cleans it too.
+FOLLOWS_QUANTITY = {"shelfcast.follows": "quantity"}
+
 
 def as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import nan_to_null
+from shelfcast.functions.columns import FOLLOWS_QUANTITY, nan_to_null
 
 KEY = ["market", "store", "product"]
 
@@ -32,6 +32,10 @@ def bind_interactions(
 ) -> DataFrame:
     """Bind store, product (and market) columns; rating starts equal to quantity.
 
+    ``rating`` carries the ``FOLLOWS_QUANTITY`` column metadata, so the
+    quantity cleaning steps keep it equal to the cleaned quantity until a
+    rating transform replaces it.
+
     Every input column is carried.  ``raw_quantity`` is the quantity as a
     double with NaN read as NULL.  Rows with a NULL store or product make the
     job fail, naming how many there are.
@@ -44,7 +48,7 @@ def bind_interactions(
     if market is not None:
         cols = {"market": F.col(market), **cols}
     return raw.withColumns(cols).withColumns(
-        {"raw_quantity": q, "quantity": q, "rating": q}
+        {"raw_quantity": q, "quantity": q, "rating": q.alias("rating", metadata=FOLLOWS_QUANTITY)}
     )
 
 

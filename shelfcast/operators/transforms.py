@@ -7,6 +7,11 @@ Two layers, as the recommender defines them:
 * rating transforms (binary, log, store share) compute ``rating`` afresh from
   ``quantity``, so the last one applied wins.
 
+Until a rating transform runs, ``rating`` follows ``quantity``: a ``rating``
+column tagged with ``FOLLOWS_QUANTITY`` metadata (as the bind step makes it)
+is re-copied from the cleaned quantity after each quantity transform.  A
+rating transform replaces the column, which drops the tag.
+
 Winsorizing clips both tails *by rank*: with the population sorted as
 x[0..n-1], lo = x[floor(lower*n)] and hi = x[n - floor(upper*n) - 1].  The
 bounds come from ``order_statistics``, an exact distributed selection, and
@@ -20,13 +25,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import binary, clip, floor_at, log_plus_one
+from shelfcast.functions.columns import FOLLOWS_QUANTITY, binary, clip, floor_at, log_plus_one
 from shelfcast.operators.ranks import order_statistics
 
 
+def _carry_rating(df: DataFrame, col: str) -> DataFrame:
+    """Re-copy a ``rating`` that still follows ``col`` from its new values."""
+    if col == "quantity" and "rating" in df.columns and df.schema["rating"].metadata == FOLLOWS_QUANTITY:
+        return df.withColumn("rating", F.col(col).alias("rating", metadata=FOLLOWS_QUANTITY))
+    return df
+
+
 def floor_quantity(df: DataFrame, thresh: float = 0.0, value: float = 0.0, col: str = "quantity") -> DataFrame:
     """Quantities at or below ``thresh`` become ``value``; no row is dropped."""
-    return df.withColumn(col, floor_at(col, thresh, value))
+    return _carry_rating(df.withColumn(col, floor_at(col, thresh, value)), col)
 
 
 def winsorize_bounds(
@@ -77,7 +89,8 @@ def winsorize(
     clipped = clip(col, "_lo", "_hi")
     if ignore_zero:
         clipped = F.when(F.col(col) == 0, F.col(col)).otherwise(clipped)
-    return joined.withColumn(col, F.when(F.col("_lo").isNull(), F.col(col)).otherwise(clipped)).drop("_lo", "_hi")
+    out = joined.withColumn(col, F.when(F.col("_lo").isNull(), F.col(col)).otherwise(clipped)).drop("_lo", "_hi")
+    return _carry_rating(out, col)
 
 
 def binary_rating(df: DataFrame, p: float = 1.0, n: float = 0.0, thresh: float = 0.0, col: str = "quantity") -> DataFrame:

@@ -89,3 +89,30 @@ def test_round_half_even_on_exact_value(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r.y for r in df.select(round_half_even_2("x").alias("y")).collect()]
     assert got == [0.12, 0.38, 0.55, 0.0, 0.01, -0.12, 2.67, None]
+
+
+def bound(spark, values):
+    # Feed-shaped rows for one market, store and product; NaN stands for a missing quantity.
+    rows = [(i, "AK", "A1", "P1", v) for i, v in enumerate(values)]
+    raw = spark.createDataFrame(rows, "row_id int, mkt_cd string, tdlinx_store_cd string, master_pkg_sku_cd string, l90_ty_qty double")
+    from shelfcast.operators.interactions import bind_interactions
+    return bind_interactions(raw)
+
+
+def test_rating_follows_quantity_through_cleaning(spark):
+    df = tr.winsorize(tr.floor_quantity(bound(spark, [-3.0, 1.0, 2.0, 3.0, 4.0, 5.0, float("nan")])), 0.2, 0.2)
+    assert column(df, "rating") == column(df, "quantity")
+    assert column(df, "raw_quantity") == [-3.0, 1.0, 2.0, 3.0, 4.0, 5.0, None]
+    assert column(df, "quantity") == [0.0, 2.0, 2.0, 3.0, 4.0, 4.0, None]
+
+
+def test_rating_transform_stops_following(spark):
+    rated = tr.log_rating(tr.floor_quantity(bound(spark, [-3.0, 1.0, 3.0])))
+    again = tr.floor_quantity(rated, thresh=1.0, value=0.0)
+    assert column(again, "quantity") == [0.0, 0.0, 3.0]
+    assert column(again, "rating") == pytest.approx([0.0, math.log(2.0), math.log(4.0)])
+
+
+def test_untagged_rating_is_left_alone(spark):
+    df = frame(spark, [-1, 2]).withColumn("rating", F.col("quantity"))
+    assert column(tr.floor_quantity(df), "rating") == [-1.0, 2.0]
