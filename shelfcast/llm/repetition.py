@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm.textops import BYTE_CODE, Words, covered, mix, pick, powers, windows
+from shelfcast.llm.textops import BYTE_CODE, Words, covered, mix, pick, powers, small_batches, windows
 from shelfcast.session import join_path, ship_by_value
 
 #: Greatest share of a text's word characters that may lie in repeated n-grams of each length.
@@ -74,7 +74,7 @@ def _earlier_lines(w: Words, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         w = Words(batch.column(1))
         h, n = w.hashes(), batch.num_rows
         total = lambda owner, weight=None: np.bincount(owner, weight, minlength=n)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.textops import Words, mix, pick
+from shelfcast.llm.textops import Words, mix, pick, small_batches
 from shelfcast.session import join_path, ship_by_value
 
 #: Labelled rows used for training, at most; the rows with the smallest hashed ids.
@@ -134,7 +134,7 @@ def score_chain(chain: Sequence[Linear], rows: np.ndarray, features: np.ndarray,
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         rows, features = text_features(batch.column(1))
         cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
         packed = [features[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -177,7 +177,7 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Linear], threshold: float =
     models = list(chain)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             p = score_chain(models, *text_features(batch.column(1)), batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), *[pa.array(c) for c in p.T], pa.array(p[:, -1] >= threshold)],
                                              names=["doc_id", "p_mild", "p_heavy", "p_toxic", "rejected"])
