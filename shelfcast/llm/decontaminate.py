@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.textops import let, pick
+from shelfcast.llm.textops import let, pick, sized
 from shelfcast.session import cut_lineage, join_path
 
 SHINGLE = 5
@@ -23,8 +23,6 @@ CONTAINMENT = 0.8
 #: (items below this number of shingles, coordinates, coordinates to find).  At a containment
 #: of 0.8 each partition misses under one pair in a hundred million.
 PARTITIONS = ((16, 12, 1), (128, 18, 2), (None, 24, 3))
-#: Rows that one side of a join may have to be sent to every executor.
-BROADCAST_ROWS = 500_000
 _BLANK = " \t\n\x0b\x0c\r"
 
 
@@ -39,11 +37,6 @@ def shingles(text: Column) -> Column:
     return let(words, runs)
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """Let Spark broadcast a stored table of few rows; a larger one is joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def item_signatures(item_shingles: DataFrame) -> DataFrame:
     """(``shingle``, ``item_id``, ``coordinate``, ``n_item``, ``needed``): the MinHash signature of each item."""
     most = max(p[1] for p in PARTITIONS)
@@ -80,6 +73,12 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
         F.col("containment") >= containment)
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` with all columns, without the documents that contain an item."""
+    leaks = cut_lineage(contained_items(docs, items).select("doc_id").distinct())
+    return docs.join(sized(leaks), "doc_id", "left_anti").select(docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return contained_items(spark.read.parquet(join_path(tables_dir, "documents.parquet")),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfcast.llm.textops import let, pick, word_count
+from shelfcast.llm.textops import let, pick, sized, word_count
 from shelfcast.session import cut_lineage, join_path
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -126,6 +126,13 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, seed
         "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
 
 
+def take_mix(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, seed: int = 0) -> DataFrame:
+    """``docs`` with all columns, each document as often as the mix takes it."""
+    taken = cut_lineage(mix_sources(docs, weights, share, seed).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")))
+    joined = docs.join(sized(taken.select("doc_id", F.col("copies").alias("_copies"))), "doc_id")
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents."""
     return mix_sources(spark.read.parquet(join_path(tables_dir, "documents.parquet")))

@@ -185,6 +185,19 @@ def score_toxicity(docs: DataFrame, chain: Sequence[Linear], threshold: float =
     return pick(docs, "doc_id", "text").mapInArrow(score, "doc_id long, p_mild double, p_heavy double, p_toxic double, rejected boolean")
 
 
+def drop_toxic(docs: DataFrame, chain: Sequence[Linear], threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with all columns, without the rows that ``score_toxicity`` rejects."""
+    ship_by_value("shelfcast.llm")
+    models, column = list(chain), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, column):
+            p = score_chain(models, *text_features(batch.column(column)), batch.num_rows)
+            yield batch.filter(pa.array(p[:, -1] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a chain fitted on the labelled ones."""
     docs = spark.read.parquet(join_path(tables_dir, "documents.parquet"))
