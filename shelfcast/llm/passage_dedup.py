@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm.repeats import Chunk, Segments, Windows, earlier_passages, packed, unpacked
+from shelfcast.llm.repeats import Chunk, Segments, Windows, earlier_passages, pack_segments, unpack_segments
 from shelfcast.llm.textops import mix, powers
 from shelfcast.session import join_path
 
@@ -32,7 +32,7 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 def _send(chunk: Chunk, s: Segments) -> bytes:
     words = chunk.codes[_ranges(chunk.first[s.number] + s.start, s.count + SPAN_WORDS - 1)]
-    return packed(s.number, s.start, s.doc_id, s.count.astype(np.uint8), (words >> np.uint64(32)).astype(np.uint32))
+    return pack_segments(s, s.count.astype(np.uint8), (words >> np.uint64(32)).astype(np.uint32))
 
 
 def parse_block(doc: np.ndarray, count: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -77,7 +77,7 @@ def parse_block(doc: np.ndarray, count: np.ndarray, words: np.ndarray) -> np.nda
 
 
 def _compare(packs: list[bytes]) -> list[np.ndarray]:
-    runs = [unpacked(p, np.int64, np.int64, np.int64, np.uint8, np.uint32)[2:] for p in packs]
+    runs = [unpack_segments(p, np.uint8, np.uint32) for p in packs]
     doc, count, words = (np.concatenate([r[k] for r in runs]) for k in range(3))
     mask = parse_block(doc, count.astype(np.int64), words)
     return np.split(mask, np.cumsum([len(r[0]) for r in runs])[:-1])

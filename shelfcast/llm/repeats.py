@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.textops import BYTE_CODE, Words, mix, pick, powers, text_bytes
-from shelfcast.session import cut_lineage, ship_by_value
+from shelfcast.session import ship_by_value
 
 CHUNK_BYTES, PART_BYTES = 8 << 20, 24 << 20
 SLICE = 1 << 20
@@ -155,12 +155,29 @@ def _part(name: np.ndarray, parts: int) -> np.ndarray:
     return ((name >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
 
 
+def _short(name: np.ndarray) -> np.ndarray:
+    """31 bits of a name.  Parts hold a bounded number of names, so few others share them, and those only cost a comparison."""
+    return (name & _U(0xFFFFFFFE)).astype(np.uint32)
+
+
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays in one compressed blob; ``unpacked`` needs their types."""
     raw = b"".join(np.int64(len(a)).tobytes() + np.ascontiguousarray(a).tobytes() for a in arrays)
     return np.int64(len(raw)).tobytes() + pa.compress(raw, codec="zstd", asbytes=True)
 
 
+def pack_segments(s: Segments, *more: np.ndarray) -> bytes:
+    """The segments' numbers, starts and document ids, then ``more``; read with ``unpack_segments``."""
+    numbers, row = np.unique(s.number, return_index=True)
+    return packed(s.number.astype(np.int32), s.start, numbers.astype(np.int32), s.doc_id[row], *more)
+
+
+def unpack_segments(blob: bytes, *types) -> list[np.ndarray]:
+    """Document id of each segment, then the further arrays."""
+    number, _, numbers, ids, *more = unpacked(blob, np.int32, np.int64, np.int32, np.int64, *types)
+    return [ids[np.searchsorted(numbers, number)], *more]
+
+
 def unpacked(blob: bytes, *types) -> list[np.ndarray]:
     raw = pa.decompress(blob[8:], int(np.frombuffer(blob[:8], np.int64)[0]), codec="zstd", asbytes=True)
     out, at = [], 0
@@ -173,6 +190,7 @@ def unpacked(blob: bytes, *types) -> list[np.ndarray]:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of a batch, compressed together per chunk."""
+    codec = pa.Codec("zstd", compression_level=3)
     for batch in batches:
         chunk = batch.column(2).to_numpy()
         order = np.argsort(chunk, kind="stable")
@@ -182,7 +200,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield pa.RecordBatch.from_pydict({
                 "chunk": pa.array([chunk[a]], pa.int32()), "ids": [ids[a:b].tobytes()], "sizes": [sizes[a:b].tobytes()],
-                "bytes": [pa.compress(raw[offsets[a] : offsets[b]].tobytes(), codec="zstd", asbytes=True)]})
+                "bytes": [codec.compress(raw[offsets[a] : offsets[b]].tobytes(), asbytes=True)]})
 
 
 
@@ -215,56 +233,56 @@ def earlier_passages(
         name, owner = name[order], owner[order]
         first = np.flatnonzero(np.append(True, name[1:] != name[:-1])) if len(name) else np.zeros(0, int)
         last = np.append(first[1:], len(name)) - 1
-        name = name[first] | (owner[first] != owner[last]).astype(np.uint64)
+        name, twice = name[first], owner[first] != owner[last]
+        short = _short(name) | twice.astype(np.uint32)
         cuts = np.searchsorted(_part(name, parts), np.arange(parts + 1))
         kept = [p for p in range(parts) if cuts[p + 1] > cuts[p]]
         return pa.table({"part": pa.array(kept, pa.int32()), "chunk": pa.array([key[0].as_py()] * len(kept), pa.int32()),
-                         "names": pa.array([name[cuts[p] : cuts[p + 1]].tobytes() for p in kept], pa.binary())})
+                         "names": pa.array([short[cuts[p] : cuts[p + 1]].tobytes() for p in kept], pa.binary())})
 
     def common(key: tuple, table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(b, np.uint64) for b in table["names"].to_pylist()]
+        lists = [np.frombuffer(b, np.uint32) for b in table["names"].to_pylist()]
         name = np.sort(np.concatenate(lists))
-        found = name[(name & _U(1)) == 1] & ~_U(1)
-        name &= ~_U(1)
-        found = np.unique(np.concatenate([found, name[1:][name[1:] == name[:-1]]]))
-        out = []
-        for mine in lists:
-            mine = mine & ~_U(1)
-            at = np.minimum(np.searchsorted(found, mine), max(len(found) - 1, 0))
-            out.append(mine[found[at] == mine].tobytes() if len(found) else b"")
-        return pa.table({"chunk": table["chunk"], "names": pa.array(out, pa.binary())})
+        twice, name = name[(name & 1) == 1] & ~np.uint32(1), name & ~np.uint32(1)
+        found = np.unique(np.concatenate([twice, name[1:][name[1:] == name[:-1]]]))
+        out = [np.intersect1d(mine & ~np.uint32(1), found).tobytes() for mine in lists]
+        return pa.table({"part": table["part"], "chunk": table["chunk"], "names": pa.array(out, pa.binary())})
 
     def send_out(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        out: dict[str, list] = {"part": [], "chunk": [], "kind": [], "pack": []}
-        shared = np.sort(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(b, np.uint64) for b in replies["names"].to_pylist()]]))
+        out: dict[str, list] = {"part": [], "chunk": [], "settled": [], "pack": []}
+        shared = np.sort(np.concatenate([np.zeros(0, np.int64), *[
+            np.frombuffer(r["names"], np.uint32) + (np.int64(r["part"]) << 32) for r in replies.select(["part", "names"]).to_pylist()]]))
         if table.num_rows and len(shared):
             chunk, number = Chunk(table, scheme), key[0].as_py()
             found = []
             for s in chunk.segments():
-                at = np.minimum(np.searchsorted(shared, s.name), len(shared) - 1)
-                found.append(s.take(np.flatnonzero(shared[at] == s.name)))
+                key = _short(s.name) + (_part(s.name, parts) << 32)
+                at = np.minimum(np.searchsorted(shared, key), len(shared) - 1)
+                found.append(s.take(np.flatnonzero(shared[at] == key)))
             s = Segments(*[np.concatenate([getattr(x, f) for x in found]) for f in Segments.__dataclass_fields__]) if found else None
             if s is not None and len(s.start):
                 settled = _held_earlier(chunk, s)
                 own = s.take(np.flatnonzero(settled))
-                out["part"].append(-1), out["kind"].append(0)
-                out["pack"].append(packed(own.number, own.start, (_U(1) << own.count.astype(np.uint64)) - _U(1)))
+                out["part"].append(number % parts), out["settled"].append(True)
+                out["pack"].append(packed(own.number.astype(np.int32), own.start, (_U(1) << own.count.astype(np.uint64)) - _U(1)))
                 s = s.take(np.flatnonzero(~settled))
                 part = _part(s.name, parts)
                 for p in np.unique(part):
-                    out["part"].append(int(p)), out["kind"].append(1)
+                    out["part"].append(int(p)), out["settled"].append(False)
                     out["pack"].append(send(chunk, s.take(np.flatnonzero(part == p))))
             out["chunk"] = [number] * len(out["part"])
         return pa.table({"part": pa.array(out["part"], pa.int32()), "chunk": pa.array(out["chunk"], pa.int32()),
-                         "kind": pa.array(out["kind"], pa.int32()), "pack": pa.array(out["pack"], pa.binary())})
+                         "settled": pa.array(out["settled"], pa.bool_()), "pack": pa.array(out["pack"], pa.binary())})
 
     def meet(key: tuple, table: pa.Table) -> pa.Table:
-        out = []
-        packs = [b for b in table["pack"].to_pylist()]
-        for blob, mask in zip(packs, compare(packs), strict=True):
-            number, start = unpacked(blob, np.int64, np.int64)
+        settled = table["settled"].to_numpy()
+        out = table["pack"].to_pylist()
+        unsettled = np.flatnonzero(~settled)
+        packs = [out[i] for i in unsettled]
+        for i, mask in zip(unsettled, compare(packs) if packs else [], strict=True):
+            number, start = unpacked(out[i], np.int32, np.int64)
             hit = np.flatnonzero(mask)
-            out.append(packed(number[hit], start[hit], mask[hit]))
+            out[i] = packed(number[hit], start[hit], mask[hit])
         return pa.table({"chunk": table["chunk"], "pack": pa.array(out, pa.binary())})
 
     def gather(key: tuple, table: pa.Table, results: pa.Table) -> pa.Table:
@@ -273,7 +291,7 @@ def earlier_passages(
         chunk = Chunk(table, scheme)
         edge = np.zeros(int(chunk.first[-1]) + scheme.width + 1, np.int32)
         for blob in results["pack"].to_pylist():
-            number, start, mask = unpacked(blob, np.int64, np.int64, np.uint64)
+            number, start, mask = unpacked(blob, np.int32, np.int64, np.uint64)
             at = chunk.first[number] + start
             for j in range(scheme.span):
                 starts = at[(mask >> _U(j)) & _U(1) == 1] + j
@@ -282,10 +300,10 @@ def earlier_passages(
         return pa.table(finish(chunk, np.cumsum(edge)[: int(chunk.first[-1])] > 0))
 
     named = by_chunk.applyInArrow(report, "part int, chunk int, names binary")
-    replies = named.groupBy("part").applyInArrow(common, "chunk int, names binary")
-    sent = cut_lineage(by_chunk.cogroup(replies.groupBy("chunk")).applyInArrow(send_out, "part int, chunk int, kind int, pack binary"))
-    met = sent.filter("kind = 1").groupBy("part").applyInArrow(meet, "chunk int, pack binary")
-    results = met.unionAll(sent.filter("kind = 0").select("chunk", "pack"))
+    replies = named.groupBy("part").applyInArrow(common, "part int, chunk int, names binary")
+    sent = by_chunk.cogroup(replies.groupBy("chunk")).applyInArrow(send_out, "part int, chunk int, settled boolean, pack binary")
+    results = sent.groupBy("part").applyInArrow(meet, "chunk int, pack binary")
+    # one plan with a single shuffle of the texts, which all three passes over them read
     return by_chunk.cogroup(results.groupBy("chunk")).applyInArrow(gather, schema)
 
 

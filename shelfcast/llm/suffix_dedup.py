@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm.repeats import Chunk, Segments, Windows, earlier_passages, packed, unpacked
+from shelfcast.llm.repeats import Chunk, Segments, Windows, earlier_passages, pack_segments, unpack_segments
 from shelfcast.llm.textops import BYTE_CODE, mix
 from shelfcast.session import join_path
 
@@ -113,12 +113,12 @@ def _send(chunk: Chunk, s: Segments) -> bytes:
     back, at = back[order], at[order]
     column = np.arange(1, SCHEME.span)
     before = chunk.raw[np.maximum(at[:, None] - column, 0)][column <= back[:, None]]
-    return packed(s.number[order], s.start[order], s.doc_id[order], s.count[order].astype(np.uint8), back.astype(np.uint8), shared, tails, before)
+    return pack_segments(s.take(order), s.count[order].astype(np.uint8), back.astype(np.uint8), shared, tails, before)
 
 
 def _compare(packs: list[bytes]) -> list[np.ndarray]:
     width = SPAN_BYTES
-    fields = [unpacked(p, np.int64, np.int64, np.int64, *[np.uint8] * 5)[2:] for p in packs]
+    fields = [unpack_segments(p, *[np.uint8] * 5) for p in packs]
     keys = []
     for _, _, _, shared, tails, _ in fields:
         raw = front_decode(shared, tails, width).tobytes()
