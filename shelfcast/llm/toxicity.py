@@ -25,7 +25,7 @@ from shelfcast.llm.textops import Words, mix, pick, small_batches
 from shelfcast.session import join_path, ship_by_value
 
 #: Labelled rows used for training, at most; the rows with the smallest hashed ids.
-TRAIN_ROWS = 12_000
+TRAIN_ROWS = 8_000
 FOLDS = 4
 #: A text is rejected from this probability of the last category on.
 THRESHOLD = 0.5
@@ -34,6 +34,10 @@ SPACE = 1 << 22
 STEM = 5
 #: A feature is used if its count among positive rows is this many standard deviations from chance.
 SIGNAL = 3.0
+#: and if the logarithm of its odds among them differs by this much.
+CONTRAST = 1.0
+#: Features of fewer training rows are left out from the start.
+LEAST_ROWS = 3
 #: Share of marked words from which a toxic text counts as heavily toxic.
 HEAVY = 0.02
 
@@ -87,9 +91,9 @@ def fit_linear(rows: np.ndarray, features: np.ndarray, extra: np.ndarray, y: np.
     count = np.bincount(inverse, minlength=len(used))
     found = np.bincount(inverse, y[rows], minlength=len(used))
     expected = count * positive / max(n, 1)
-    chosen = np.abs(found - expected) > SIGNAL * np.sqrt(expected + 0.25)
     # a feature's scale is its log-odds, so that strong marks need small weights
     odds = np.log((found + 0.5) / (positive + 1)) - np.log((count - found + 0.5) / (n - positive + 1))
+    chosen = (np.abs(found - expected) > SIGNAL * np.sqrt(expected + 0.25)) & (np.abs(odds) > CONTRAST)
     place = np.cumsum(chosen) - 1
     keep = chosen[inverse]
     row, column, scale = rows[keep], place[inverse[keep]], odds[chosen]
@@ -156,13 +160,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROW
         _featured, "doc_id long, features binary, toxic int").collect()
     found.sort(key=lambda r: (r.doc_id, bytes(r.features)))
     each = [np.frombuffer(r.features, np.int32) for r in found]
-    rows = np.repeat(np.arange(len(each)), [len(x) for x in each])
-    features = np.concatenate([np.zeros(0, np.int64), *each]).astype(np.int64)
     toxic = np.array([float(r.toxic) for r in found])
-    in_toxic = np.bincount(features, toxic[rows], minlength=SPACE) if len(rows) else np.zeros(SPACE)
+    del found
+    rows = np.repeat(np.arange(len(each), dtype=np.int32), [len(x) for x in each])
+    features = np.concatenate([np.zeros(0, np.int32), *each])
     in_all = np.bincount(features, minlength=SPACE)
-    marked = (in_toxic >= 3) & (in_toxic > 0.9 * in_all)
-    share = np.bincount(rows, marked[features], minlength=len(each)) / np.maximum(np.bincount(rows, minlength=len(each)), 1)
+    common = in_all[features] >= LEAST_ROWS
+    rows, features = rows[common], features[common]
+    marked = (in_all >= LEAST_ROWS) & (np.bincount(features, toxic[rows], minlength=SPACE) > 0.9 * in_all)
+    share = np.bincount(rows, marked[features], minlength=len(each)) / np.maximum([len(x) for x in each], 1)
     heavy = toxic * (share >= HEAVY)
     return fit_chain(rows, features, [toxic - heavy, heavy, toxic])
 
