@@ -138,9 +138,11 @@ def text_blocks(page: str) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """Per block: hint, then word count and link density of itself, the one before and the one after."""
-    own = np.array([[b.words, b.linked / b.words] for b in blocks], float).reshape(-1, 2)
+    if not blocks:
+        return np.zeros((0, 7))
+    own = np.array([[b.words, b.linked / b.words] for b in blocks], float)
     edge = np.zeros((1, 2))
-    hint = np.array([[b.hint] for b in blocks], float).reshape(-1, 1)
+    hint = np.array([[b.hint] for b in blocks], float)
     return np.hstack([hint, own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge])])
 
 

@@ -232,7 +232,7 @@ def earlier_passages(
         order = np.argsort(name, kind="stable")  # numbers stay in order within a name
         name, owner = name[order], owner[order]
         first = np.flatnonzero(np.append(True, name[1:] != name[:-1])) if len(name) else np.zeros(0, int)
-        last = np.append(first[1:], len(name)) - 1
+        last = np.append(first, len(name))[1:] - 1
         name, twice = name[first], owner[first] != owner[last]
         short = _short(name) | twice.astype(np.uint32)
         cuts = np.searchsorted(_part(name, parts), np.arange(parts + 1))

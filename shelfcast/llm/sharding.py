@@ -43,7 +43,7 @@ def rebalance(current: Mapping[int, int], weights: Mapping[int, int], shards: in
     """Edit a slot map for new weights or another number of shards, moving few slots.
 
     Slots of shards that no longer exist move, and so do slots of shards above
-    the mean by more than ``slack``, the lightest first; each goes to the lightest shard.
+    the mean by more than ``slack``, down to the mean and the lightest first; each goes to the lightest shard.
     """
     mean = sum(weights.values()) / shards
     held: dict[int, list[int]] = {s: [] for s in range(shards)}
@@ -53,8 +53,9 @@ def rebalance(current: Mapping[int, int], weights: Mapping[int, int], shards: in
     out, heap = {}, []
     for shard, slots in held.items():
         load = sum(weights[s] for s in slots)
+        heavy = load > mean * (1 + slack)
         for slot in sorted(slots, key=lambda s: (weights[s], s)):
-            if load > mean * (1 + slack) and load - weights[slot] >= mean * (1 - slack):
+            if heavy and load - weights[slot] / 2 > mean:
                 free.append(slot)
                 load -= weights[slot]
             else:
