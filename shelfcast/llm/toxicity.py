@@ -29,8 +29,8 @@ TRAIN_ROWS = 8_000
 FOLDS = 4
 #: A text is rejected from this probability of the last category on.
 THRESHOLD = 0.5
-#: Places of hashed features.
-SPACE = 1 << 22
+#: Hashed features are numbers below this; so many that words hardly ever share one.
+SPACE = 1 << 31
 STEM = 5
 #: A feature is used if its count among positive rows is this many standard deviations from chance.
 SIGNAL = 3.0
@@ -164,11 +164,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROW
     del found
     rows = np.repeat(np.arange(len(each), dtype=np.int32), [len(x) for x in each])
     features = np.concatenate([np.zeros(0, np.int32), *each])
-    in_all = np.bincount(features, minlength=SPACE)
-    common = in_all[features] >= LEAST_ROWS
-    rows, features = rows[common], features[common]
-    marked = (in_all >= LEAST_ROWS) & (np.bincount(features, toxic[rows], minlength=SPACE) > 0.9 * in_all)
-    share = np.bincount(rows, marked[features], minlength=len(each)) / np.maximum([len(x) for x in each], 1)
+    _, place, count = np.unique(features, return_inverse=True, return_counts=True)
+    common = count[place] >= LEAST_ROWS
+    rows, features, place = rows[common], features[common], place[common]
+    marked = np.bincount(place, toxic[rows], minlength=len(count)) > 0.9 * count
+    share = np.bincount(rows, marked[place], minlength=len(each)) / np.maximum([len(x) for x in each], 1)
     heavy = toxic * (share >= HEAVY)
     return fit_chain(rows, features, [toxic - heavy, heavy, toxic])
 
