@@ -19,8 +19,9 @@ from shelfcast.functions.columns import FOLLOWS_QUANTITY, nan_to_null
 KEY = ["market", "store", "product"]
 
 
-class NullKeyError(ValueError):
-    """Rows without a store or product code cannot be placed in the matrix."""
+def unbound_interactions(raw: DataFrame, store: str = "tdlinx_store_cd", product: str = "master_pkg_sku_cd") -> DataFrame:
+    """The rows that ``bind_interactions`` sets aside, unchanged: those without a store or product."""
+    return raw.where(F.col(store).isNull() | F.col(product).isNull())
 
 
 def bind_interactions(
@@ -37,12 +38,10 @@ def bind_interactions(
     rating transform replaces it.
 
     Every input column is carried.  ``raw_quantity`` is the quantity as a
-    double with NaN read as NULL.  Rows with a NULL store or product make the
-    job fail, naming how many there are.
+    double with NaN read as NULL.  Rows with a NULL store or product cannot be
+    placed in the matrix and are left out; ``unbound_interactions`` gives them.
     """
-    bad = raw.where(F.col(store).isNull() | F.col(product).isNull()).count()
-    if bad:
-        raise NullKeyError(f"{bad} rows have a NULL {store} or {product}")
+    raw = raw.where(F.col(store).isNotNull() & F.col(product).isNotNull())
     q = nan_to_null(quantity)
     cols = {"store": F.col(store), "product": F.col(product)}
     if market is not None:
@@ -116,7 +115,7 @@ def sort_interactions(current: DataFrame) -> DataFrame:
     from shelfcast.operators.ranks import dense_index
 
     keyed = current.withColumn("_sort", F.struct("store", "product", "market"))
-    numbered = dense_index(keyed, "_sort", name="_i")
+    numbered = dense_index(keyed, "_sort", name="_i", dtype="long")
     return keyed.join(numbered, "_sort").select(
         (F.col("_i") + 1).cast("long").alias("pos"), "market", "store", "product", "raw_quantity"
     )

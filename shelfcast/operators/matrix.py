@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.ranks import dense_index
 
-DENSE_COLUMN_LIMIT = 20_000
-
 
 class DuplicatePairError(ValueError):
     """The same (store, product) occurs twice where the matrix needs one cell."""
@@ -75,13 +73,11 @@ def pivot_ratings(ratings: DataFrame, products: Sequence[str] | None = None) ->
     """One row per store, one column per product (named by its code), gaps 0.
 
     The product list is the fixed-size set of product codes; it is read once
-    and bounded so the wide schema stays manageable.
+    to name the columns.
     """
     if products is None:
-        found = ratings.select("product").distinct().orderBy("product").limit(DENSE_COLUMN_LIMIT + 1).collect()
+        found = ratings.select("product").distinct().orderBy("product").collect()
         products = [r["product"] for r in found]
-    if len(products) > DENSE_COLUMN_LIMIT:
-        raise ValueError(f"more than {DENSE_COLUMN_LIMIT} products: too wide to pivot")
     wide = ratings.groupBy("store").pivot("product", list(products)).agg(
         F.first(F.coalesce(F.col("rating"), F.lit(0.0)))
     )

@@ -193,10 +193,11 @@ def _state_frame(spark, rows, by, schema) -> DataFrame:
 
 
 def dense_index(df: DataFrame, key: str, by: Sequence[str] = (), name: str = "idx",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """Distinct ``(by..., key)`` numbered 0.. in ascending ``key`` order within ``by``.
 
-    Numbers are consecutive without gaps.  NULL keys are excluded.
+    Numbers are consecutive without gaps.  NULL keys are excluded.  Ask for the
+    ``dtype`` "long" where there may be more than 2^31 keys.
     """
     by = list(by)
     spark = df.sparkSession
@@ -220,5 +221,5 @@ def dense_index(df: DataFrame, key: str, by: Sequence[str] = (), name: str = "id
         "_pid", *by, "_first", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off")
     )
     return ranged.join(F.broadcast(offsets), ["_pid", *by]).select(
-        *by, key, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("int").alias(name)
+        *by, key, (F.col("_off") + F.col("_pos") - F.col("_first")).cast(dtype).alias(name)
     )

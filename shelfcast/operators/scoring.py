@@ -249,7 +249,8 @@ def top_n(
     schema = T.StructType([stores.schema[c] for c in by + keep] + [
         T.StructField("rank", T.IntegerType()), T.StructField("product", T.StringType()),
         T.StructField("score", T.DoubleType())])
-    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    wanted = T.StructType([*schema.fields, T.StructField("_wanted", T.LongType())])
+    arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in wanted.fields])
     plans = _product_blocks(product_factors, by, limit)
     parts = []
     for ranges in plans:
@@ -294,20 +295,17 @@ def top_n(
                         cols["product"] = codes.take(pa.array(cc, pa.int64()))
                         exact = np.einsum("ij,ij->i", feats[rows][rr], matrix[cc])
                         cols["score"] = pa.array(exact, pa.float64())
+                        cols["_wanted"] = pa.array(ns[rows][rr], pa.int64())
                         yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
-        parts.append(stores.mapInArrow(run, schema))
+        parts.append(stores.mapInArrow(run, wanted))
     if len(parts) == 1:
-        return parts[0]
+        return parts[0].select(*schema.names)
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
     w = Window.partitionBy(*by, *keep).orderBy(F.col("score").desc(), F.col("product").asc())
-    ranked = merged.withColumn("rank", F.row_number().over(w))
-    if isinstance(n, int):
-        ranked = ranked.where(F.col("rank") <= n)
-    else:
-        ranked = ranked.where(F.col("rank") <= F.col(n))
+    ranked = merged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("_wanted"))
     return ranked.select(*schema.names)
 
 

@@ -9,14 +9,18 @@ with 10 % tails, rate by ln(quantity + 1).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import interactions as ia
 from shelfcast.operators import transforms as tr
+from shelfcast.session import scratch_path
 from shelfcast.sources.tables import read_catalog, read_depletions
 
+log = logging.getLogger(__name__)
+
 DEFAULT_MARKET = "IL"
 
 # Reference SQL (DuckDB) over views store_depletions, product_catalog, store_requests.
@@ -196,8 +200,15 @@ def read_depletions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bind_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed row with bound store, product, market and quantity columns."""
-    return ia.bind_interactions(read_depletions(spark, tables_dir))
+    """Every feed row with bound store, product, market and quantity columns.
+
+    Rows without a store or product are set aside as Parquet in the scratch folder, and their number is logged.
+    """
+    raw = read_depletions(spark, tables_dir)
+    aside = scratch_path(spark, "unbound-interactions")
+    ia.unbound_interactions(raw).write.parquet(aside)
+    log.warning("%d rows without a store or product set aside in %s", spark.read.parquet(aside).count(), aside)
+    return ia.bind_interactions(raw)
 
 
 def current_interactions(spark: SparkSession, tables_dir: str, period: dt.date | None = None) -> DataFrame:

@@ -136,6 +136,8 @@ class FeedSink:
             if earlier is not None:
                 history = history.unionByName(
                     earlier.where(F.col("batch") != batch_id).select("load_id", "max_period_end"))
+            # a load may arrive over several batches; it counts once, with its greatest period
+            history = history.groupBy("load_id").agg(F.max("max_period_end").alias("max_period_end"))
             marks = watermarks(history).join(stats.select("load_id"), "load_id").persist()
             rows = checked.join(F.broadcast(marks), "load_id", "left").withColumn(
                 "late", F.coalesce(F.col("period_end") < F.col("watermark"), F.lit(False)))

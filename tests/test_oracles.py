@@ -37,8 +37,11 @@ def test_job_matches_sql(spark, tables_dir, module, name):
     assert_matches(getattr(module, name)(spark, tables_dir), con, getattr(module, name.upper() + "_SQL"))
 
 
-def test_bind_interactions_rejects_null_keys(spark, tables):
-    from shelfcast.operators.interactions import NullKeyError
-
-    with pytest.raises(NullKeyError, match="rows have a NULL"):
-        prepare.bind_interactions(spark, tables)
+def test_bind_interactions_sets_null_keys_aside(spark, tables):
+    from shelfcast.operators.interactions import unbound_interactions
+
+    raw, bound = prepare.read_depletions_table(spark, tables), prepare.bind_interactions(spark, tables)
+    aside = unbound_interactions(raw)
+    assert aside.count() > 0 and bound.where("store is null or product is null").isEmpty()
+    assert raw.exceptAll(bound.select(raw.columns)).exceptAll(aside).isEmpty()
+    assert raw.count() == bound.count() + aside.count()

@@ -34,6 +34,8 @@ def test_chunked_products_give_the_same_scores(spark):
     top_full = sorted(sc.top_n(stores, products, 3).collect())
     top_chunked = sorted(sc.top_n(stores, products, 3, limit=40).collect())
     assert top_full == top_chunked
+    wanting = stores.withColumn("n", (F.col("store_idx") % 3).cast("int"))
+    assert sorted(sc.top_n(wanting, products, "n").collect()) == sorted(sc.top_n(wanting, products, "n", limit=40).collect())
 
 
 def test_top_n_excludes_bought_breaks_ties_by_product(spark):

@@ -55,3 +55,13 @@ def test_stream_matches_batch_and_survives_restart(spark, scratch):
 
     summary = {r.load_id: (r.rows, r.bad, r.late, r.repeats) for r in feed.read_output(spark, target, "loads").collect()}
     assert summary == {1: (3, 0, 0, 1), 2: (4, 4, 0, 0), 3: (2, 0, 1, 0)}
+
+
+def test_a_load_over_two_batches_keeps_one_row_per_bad_row(spark, scratch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    rows = [r for r in load_rows() if r[0] == 2]
+    for part in (rows[:2], rows[2:]):
+        spark.createDataFrame(part, DEPLETIONS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        feed.run_ingest(spark, landing, target, files_per_batch=1)
+    assert feed.read_output(spark, target, "quarantine").count() == len(rows)
+    assert spark.read.parquet(os.path.join(target, "rows")).where("watermark is not null").isEmpty()
