@@ -187,7 +187,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     wanted = cut_lineage(members.select(F.col("node").alias("doc_id")).distinct())
     sets = cut_lineage(texts.join(sized(wanted), "doc_id", "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary")
                        .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    links = classes = None
+    links = None
     while True:
         led = cut_lineage(_leaders(members))
         pairs = cut_lineage(led.select("node", "leader").distinct())
@@ -199,14 +199,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             mine.join(theirs.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
             .select("node", "leader", "shingles", "others").mapInArrow(_similarity, "node long, leader long, similarity double"))
         found = judged.filter(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        if links is not None and found.isEmpty():
-            break
         links = found if links is None else links.unionAll(found)
-        classes = connected_classes(links)
-        # what is unlike its leader, and not yet in the leader's class by another way, gets another leader
-        own, led_to = classes.withColumnRenamed("class_id", "own"), classes.select(F.col("node").alias("leader"), F.col("class_id").alias("theirs"))
-        open_ = led.join(judged.filter(F.col("similarity") < similarity), ["node", "leader"]).join(own, "node", "left").join(led_to, "leader", "left")
-        members = cut_lineage(open_.filter(F.coalesce("own", "node") != F.coalesce("theirs", "leader")).select("band", "node"))
+        if found.isEmpty():
+            break
+        members = cut_lineage(led.join(judged.filter(F.col("similarity") < similarity), ["node", "leader"]).select("band", "node"))
+    classes = connected_classes(links)
     named = nodes.join(classes, "node", "left").select(*same, F.coalesce("class_id", "node").alias("class_id"))
     return signed.join(named, same, "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
