@@ -6,10 +6,11 @@ coordinate of the signature, which keeps the earliest.  Two texts agree in a coo
 the chance of their (weighted) Jaccard similarity.  Only some k ln k darts are thrown for
 a text, however many shingles it has.
 
-Texts that agree in a whole band of coordinates meet in a bucket.  There each is compared, shingle by
-shingle, with the most central text of the bucket; those unlike it are
-compared with the next one, as long as that finds links.  So a bucket of n texts costs about n
-comparisons.  Links are joined into classes.
+Texts that agree in a whole band of coordinates meet in a bucket.  There a sketch of each, one byte a
+coordinate, is held against those of the most central texts of the bucket, its leaders; texts unlike
+all of these get new leaders, as long as that finds pairs.  So a bucket of n texts costs a
+few times n comparisons.  Pairs whose sketches agree well enough are compared shingle by shingle, once,
+and links are joined into classes.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shelfcast.llm.textops import Words, mix, pick, sized, small_batches, windows
 from shelfcast.session import cut_lineage, join_path, ship_by_value
@@ -29,6 +31,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 25 bands of 4 coordinates: texts of similarity 0.8 miss each other in all bands twice in a million.
 BANDS, ROWS = 25, 4
+#: Texts of a bucket that the others are compared with at a time.
+LEADERS = 16
+#: Standard deviations that an agreement of sketches may lie from the similarity before it settles a pair.
+DOUBT = 4.0
 #: Ranks below this, where a dart is rare, form one interval; the next ones double in length.
 FIRST_RANK = 2.0**-10
 _U = np.uint64
@@ -114,13 +120,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in range(ROWS):
             bands = mix(bands + signature[:, r::ROWS] + _U(r + 1))
         bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
+        sketch = (signature >> _U(56)).astype(np.uint8)
         total, mixed = np.zeros((2, n), np.uint64)
         np.add.at(total, text, gram)
         np.add.at(mixed, text, mix(gram))
         values = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).cast(pa.int64()), pa.array(size.astype(np.int64)), pa.array(total.view(np.int64)), pa.array(mixed.view(np.int64)), values],
-            names=["doc_id", "n", "key1", "key2", "bands"])
+            [batch.column(0).cast(pa.int64()), pa.array(size.astype(np.int64)), pa.array(total.view(np.int64)), pa.array(mixed.view(np.int64)),
+             values, pa.array([row.tobytes() for row in sketch], pa.binary())],
+            names=["doc_id", "n", "key1", "key2", "bands", "sketch"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +165,64 @@ def connected_classes(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _leaders(members: DataFrame) -> DataFrame:
-    """Each member of a bucket with its most central text, the one with the most company in all its buckets."""
-    company = members.groupBy("band").agg(F.count("*").alias("company")).filter("company > 1")
-    crowded = members.join(company, "band")
-    central = crowded.groupBy("node").agg(F.sum("company").alias("central"))
-    leaders = crowded.join(central, "node").groupBy("band").agg(F.max_by("node", F.struct("central", -F.col("node"))).alias("leader"))
-    return crowded.join(leaders, "band").select("band", "node", "leader").filter("node != leader")
+def _sketches(values: pa.Array) -> np.ndarray:
+    """Sketches as the rows of a matrix."""
+    return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def _pair_up(similarity: float):
+    """Compare each member of a bucket with the leaders that stand before it.
+
+    A pair is left out where both agree so well with an earlier leader that this one links them.  Members
+    without a pair stay open (``sketch`` is set) if their bucket may hold more texts than leaders.
+    """
+    spread = DOUBT * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+    least, sure = similarity - spread, similarity + spread * 0.9
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            band, node, central, sketch, leaders = batch.columns
+            n, each = batch.num_rows, leaders.flatten()
+            length = pc.list_value_length(leaders).to_numpy()
+            row = np.repeat(np.arange(n), length)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
+            leader, theirs = each.field("node").to_numpy(), _sketches(each.field("sketch"))
+            me = leader == node.to_numpy()[row]
+            own = np.full(n, LEADERS)
+            own[row[me]] = place[me]
+            agree = (_sketches(sketch)[row] == theirs).mean(axis=1)
+            agree[place >= own[row]] = 0
+            best = np.full(n, len(row))
+            close = np.flatnonzero(agree >= sure)
+            np.minimum.at(best, row[close], close)
+            pair = np.flatnonzero(agree >= least)
+            before = np.minimum(best[row[pair]], pair)
+            pair = pair[(before == pair) | ((theirs[before] == theirs[pair]).mean(axis=1) < sure)]
+            found = np.bincount(row[pair], minlength=n)
+            open_ = (found == 0) & (own == LEADERS)
+            partners = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found)), pa.int32()), pa.array(leader[pair]))
+            kept = pc.if_else(pa.array(open_), sketch, pa.scalar(None, sketch.type))
+            yield pa.RecordBatch.from_arrays([band, node, central, kept, partners], names=["band", "node", "central", "sketch", "partners"]).filter(
+                pa.array(open_ | (found > 0)))
+
+    return pair_up
+
+
+def _candidates(members: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (``node``, ``leader``) of ``members`` (``band``, ``node``, ``central``, ``sketch``) that may be similar."""
+    first = Window.partitionBy("band").orderBy(F.desc("central"), "node")
+    pairs = None
+    while True:
+        leaders = cut_lineage(
+            members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= LEADERS)
+            .groupBy("band").agg(F.sort_array(F.collect_list(F.struct("place", "node", "sketch"))).alias("leaders")).filter(F.size("leaders") > 1))
+        judged = cut_lineage(members.join(leaders, "band").select("band", "node", "central", "sketch", "leaders").mapInArrow(
+            _pair_up(similarity), "band long, node long, central long, sketch binary, partners array<long>"))
+        found = judged.select("node", F.explode("partners").alias("leader"))
+        pairs = found if pairs is None else pairs.unionAll(found)
+        members = judged.filter("sketch is not null").drop("partners")
+        if found.isEmpty() or members.isEmpty():
+            return cut_lineage(pairs.distinct())
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -176,33 +235,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """
     ship_by_value("shelfcast.llm")
     texts = pick(docs, "doc_id", "text").filter("doc_id is not null")
-    signed = cut_lineage(texts.mapInArrow(_sign, "doc_id long, n long, key1 long, key2 long, bands array<long>"))
+    signed = cut_lineage(texts.mapInArrow(_sign, "doc_id long, n long, key1 long, key2 long, bands array<long>, sketch binary"))
     same = ["n", "key1", "key2"]
-    nodes = cut_lineage(signed.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
+    nodes = cut_lineage(signed.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
     spread = nodes.select("node", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.count("*").alias("company")).filter("company > 1").select("band")
-    members = cut_lineage(spread.join(shared, "band").select("band", "node"))
-
-    # Texts are read again only for the nodes that share a bucket.
-    wanted = cut_lineage(members.select(F.col("node").alias("doc_id")).distinct())
+    shared = spread.groupBy("band").agg(F.count("*").alias("company")).filter("company > 1")
+    members = cut_lineage(spread.join(shared, "band").select("band", "node", "company"))
+    # the most central texts are those with the most company in all their buckets
+    central = members.groupBy("node").agg(F.sum("company").alias("central")).join(nodes.select("node", "sketch"), "node")
+    pairs = _candidates(members.select("band", "node").join(central, "node"), similarity)
+
+    # Texts are read again only for the nodes of a pair.
+    wanted = cut_lineage(pairs.select(F.explode(F.array("node", "leader")).alias("doc_id")).distinct())
     sets = cut_lineage(texts.join(sized(wanted), "doc_id", "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary")
                        .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    links = None
-    while True:
-        led = cut_lineage(_leaders(members))
-        pairs = cut_lineage(led.select("node", "leader").distinct())
-        # few pairs go to where the sets lie; the sets of a pair then meet at the leader
-        few = sized(pairs)
-        leaders = few.select(F.col("leader").alias("node")).distinct()
-        mine, theirs = sets.join(few, "node"), sets.join(leaders if few is pairs else F.broadcast(leaders), "node", "left_semi")
-        judged = cut_lineage(
-            mine.join(theirs.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
-            .select("node", "leader", "shingles", "others").mapInArrow(_similarity, "node long, leader long, similarity double"))
-        found = judged.filter(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        links = found if links is None else links.unionAll(found)
-        if found.isEmpty():
-            break
-        members = cut_lineage(led.join(judged.filter(F.col("similarity") < similarity), ["node", "leader"]).select("band", "node"))
+    others = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others"))
+    judged = (sets.join(sized(pairs), "node").join(others, "leader").select("node", "leader", "shingles", "others")
+              .mapInArrow(_similarity, "node long, leader long, similarity double"))
+    links = judged.filter(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
     classes = connected_classes(links)
     named = nodes.join(classes, "node", "left").select(*same, F.coalesce("class_id", "node").alias("class_id"))
     return signed.join(named, same, "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
