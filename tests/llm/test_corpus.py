@@ -104,6 +104,16 @@ def test_near_duplicates_against_all_pairs(docs, corpus, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_near_duplicates_in_groups_larger_than_one_set_of_leaders(spark):
+    """Copies with one changed word share a class; texts that share half their words do not (all invented)."""
+    assert near_duplicates.LEADERS < 40
+    base = [f"w{i}" for i in range(200)]
+    copies = [(i, " ".join([*base[: 4 * i], f"x{i}", *base[4 * i + 1 :]])) for i in range(40)]
+    halves = [(100 + i, " ".join([*(f"h{k}" for k in range(140)), *(f"y{i}-{k}" for k in range(60))])) for i in range(40)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(copies + halves, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {**{i: 0 for i in range(40)}, **{100 + i: 100 + i for i in range(40)}}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     element, a, b = np.arange(400, dtype=np.uint64), rng.random(400) * 3, rng.random(400) * 3
