@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
@@ -76,6 +77,11 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because its folder is missing or holds no committed file."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def join_path(base: str, *parts: str) -> str:
     out = base.rstrip("/")
     for p in parts:
@@ -83,4 +89,4 @@ def join_path(base: str, *parts: str) -> str:
     return out
 
 
-__all__ = ["checkpoint_dir", "scratch_path", "cut_lineage", "local_path", "join_path", "ship_by_value"]
+__all__ = ["checkpoint_dir", "scratch_path", "cut_lineage", "local_path", "join_path", "nothing_stored", "ship_by_value"]

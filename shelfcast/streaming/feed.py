@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.columns import left_pad_digits, nan_to_null, trimmed
 from shelfcast.operators.interactions import resolve_latest
-from shelfcast.session import join_path
+from shelfcast.session import join_path, nothing_stored
 from shelfcast.sources.tables import DEPLETIONS_SCHEMA, check_schema, read_depletions
 
 WATERMARK_DAYS = 14
@@ -105,7 +105,9 @@ def late_rows(df: DataFrame) -> DataFrame:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return None
 
 

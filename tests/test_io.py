@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from shelfcast.session import nothing_stored
 from shelfcast.sources import sinks
 from shelfcast.sources.csv import read_catalog_csv, read_csv_uri
 from shelfcast.sources.tables import SchemaMismatch, read_depletions
@@ -93,3 +94,12 @@ def test_catalog_tables_bind_declared_schema(spark, tables):
             sinks.write_new_table(read_catalog(spark, tables), name, as_catalog_table=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_only_missing_data_counts_as_nothing_stored(spark, scratch):
+    with pytest.raises(AnalysisException) as failed:
+        spark.read.parquet(f"{scratch}/never-written")
+    assert nothing_stored(failed.value)
+    with pytest.raises(AnalysisException) as failed:
+        spark.range(1).select("no_such_column")
+    assert not nothing_stored(failed.value)
