@@ -54,9 +54,8 @@ def scored_pairs(store_factors: DataFrame, product_factors: DataFrame, descripti
     return rp.attach_descriptions(scored, descriptions).select(*OUTPUT_COLUMNS)
 
 
-def search_market(matrix: RatingMatrix, grid: Mapping[str, Sequence], repeats: int, parallelism: int = 16):
-    return grid_search(matrix, grid, repeats=repeats, seed=HOLDOUT_SEED, share=HOLDOUT_SHARE,
-                       parallelism=parallelism)
+def search_market(matrix: RatingMatrix, grid: Mapping[str, Sequence], repeats: int):
+    return grid_search(matrix, grid, repeats=repeats, seed=HOLDOUT_SEED, share=HOLDOUT_SHARE)
 
 
 def recommend_single_market(spark: SparkSession, tables_dir: str, market: str = "IL",
@@ -88,7 +87,7 @@ def default_by_market_target(spark: SparkSession, tables_dir: str, markets: Sequ
 
 
 def run_markets(spark: SparkSession, tables_dir: str, target: str, markets: Sequence[str] = BY_MARKET_MARKETS,
-                grid: Mapping[str, Sequence] = BY_MARKET_GRID, repeats: int = 30, parallelism: int = 16) -> None:
+                grid: Mapping[str, Sequence] = BY_MARKET_GRID, repeats: int = 30) -> None:
     """Fit, score and write every market not yet recorded as complete in ``target``.
 
     Markets search concurrently (each market is its own model); their table
@@ -104,7 +103,7 @@ def run_markets(spark: SparkSession, tables_dir: str, target: str, markets: Sequ
 
     def one(m):
         matrix = build_matrix(ratings.where(F.col("market") == F.lit(m)).drop("market"))
-        result = search_market(matrix, grid, repeats, parallelism)
+        result = search_market(matrix, grid, repeats)
         models = join_path(target, "_models", f"market={m}")
         result.store_factors.select("store", "store_idx", "features").write.mode("overwrite").parquet(
             join_path(models, "stores"))
