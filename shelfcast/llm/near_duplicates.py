@@ -7,15 +7,17 @@ the chance of their (weighted) Jaccard similarity.  Only some k ln k darts are t
 a text, however many shingles it has.
 
 Texts that agree in a whole band of coordinates meet in a bucket.  There a sketch of each, one byte a
-coordinate, is held against those of the most central texts of the bucket, its leaders; texts unlike
-all of these get new leaders, as long as that finds pairs.  So a bucket of n texts costs a
-few times n comparisons.  Pairs whose sketches agree well enough are compared shingle by shingle, once,
-and links are joined into classes.
+coordinate, is held against those of the most central texts of the bucket, its leaders.  Pairs whose
+sketches agree well enough are compared shingle by shingle, and links are joined into classes.  This
+settles large groups of near copies with a few times n comparisons.  Then all texts of a bucket that are
+still in different classes are held against each other, in blocks that are spread over tasks.  Shingles follow
+only for texts with a pair, each pair is compared in the first bucket it shares, and a task returns links, not pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 25 bands of 4 coordinates: texts of similarity 0.8 miss each other in all bands twice in a million.
 BANDS, ROWS = 25, 4
-#: Texts of a bucket that the others are compared with at a time.
+#: Texts of a bucket that the others are compared with first.
 LEADERS = 16
+#: Texts of a bucket, about, that meet those of another block in one step of one task.
+BLOCK = 512
+#: What a text brings to a meeting of two blocks.
+MEMBER = ("block", "node", "class_id", "sketch", "bands")
 #: Standard deviations that an agreement of sketches may lie from the similarity before it settles a pair.
 DOUBT = 4.0
 #: Ranks below this, where a dart is rare, form one interval; the next ones double in length.
@@ -148,7 +154,7 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
             both = len(np.intersect1d(a, b, assume_unique=True))
             out.append(both / max(len(a) + len(b) - both, 1))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())], names=["node", "leader", "similarity"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.float64())], names=["node", "other", "similarity"])
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -170,24 +176,27 @@ def _sketches(values: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
 
 
+def _doubt(similarity: float) -> float:
+    """How far the agreement of two sketches may lie from the similarity of their texts."""
+    return DOUBT * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
+
+
 def _pair_up(similarity: float):
     """Compare each member of a bucket with the leaders that stand before it.
 
-    A pair is left out where both agree so well with an earlier leader that this one links them.  Members
-    without a pair stay open (``sketch`` is set) if their bucket may hold more texts than leaders.
+    A pair is left out where both agree so well with an earlier leader that this one should link them.
     """
-    spread = DOUBT * (similarity * (1 - similarity) / (BANDS * ROWS)) ** 0.5
-    least, sure = similarity - spread, similarity + spread * 0.9
+    least, sure = similarity - _doubt(similarity), similarity + _doubt(similarity) * 0.9
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            band, node, central, sketch, leaders = batch.columns
-            n, each = batch.num_rows, leaders.flatten()
+            node, sketch, leaders = batch.columns
+            n, each, node = batch.num_rows, leaders.flatten(), node.to_numpy()
             length = pc.list_value_length(leaders).to_numpy()
             row = np.repeat(np.arange(n), length)
             place = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
             leader, theirs = each.field("node").to_numpy(), _sketches(each.field("sketch"))
-            me = leader == node.to_numpy()[row]
+            me = leader == node[row]
             own = np.full(n, LEADERS)
             own[row[me]] = place[me]
             agree = (_sketches(sketch)[row] == theirs).mean(axis=1)
@@ -198,31 +207,130 @@ def _pair_up(similarity: float):
             pair = np.flatnonzero(agree >= least)
             before = np.minimum(best[row[pair]], pair)
             pair = pair[(before == pair) | ((theirs[before] == theirs[pair]).mean(axis=1) < sure)]
-            found = np.bincount(row[pair], minlength=n)
-            open_ = (found == 0) & (own == LEADERS)
-            partners = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(found)), pa.int32()), pa.array(leader[pair]))
-            kept = pc.if_else(pa.array(open_), sketch, pa.scalar(None, sketch.type))
-            yield pa.RecordBatch.from_arrays([band, node, central, kept, partners], names=["band", "node", "central", "sketch", "partners"]).filter(
-                pa.array(open_ | (found > 0)))
+            yield _pairs(node[row[pair]], leader[pair])
 
     return pair_up
 
 
-def _candidates(members: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (``node``, ``leader``) of ``members`` (``band``, ``node``, ``central``, ``sketch``) that may be similar."""
+def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["node", "other"])
+
+
+def _leader_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (``node``, ``other``) of a leader and a member of its bucket that may be similar.
+
+    ``members`` has ``band``, ``node``, ``central`` and ``sketch``.
+    """
     first = Window.partitionBy("band").orderBy(F.desc("central"), "node")
-    pairs = None
-    while True:
-        leaders = cut_lineage(
-            members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= LEADERS)
-            .groupBy("band").agg(F.sort_array(F.collect_list(F.struct("place", "node", "sketch"))).alias("leaders")).filter(F.size("leaders") > 1))
-        judged = cut_lineage(members.join(leaders, "band").select("band", "node", "central", "sketch", "leaders").mapInArrow(
-            _pair_up(similarity), "band long, node long, central long, sketch binary, partners array<long>"))
-        found = judged.select("node", F.explode("partners").alias("leader"))
-        pairs = found if pairs is None else pairs.unionAll(found)
-        members = judged.filter("sketch is not null").drop("partners")
-        if found.isEmpty() or members.isEmpty():
-            return cut_lineage(pairs.distinct())
+    leaders = cut_lineage(
+        members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= LEADERS)
+        .groupBy("band").agg(F.sort_array(F.collect_list(F.struct("place", "node", "sketch"))).alias("leaders")))
+    return cut_lineage(members.join(leaders, "band").select("node", "sketch", "leaders").mapInArrow(
+        _pair_up(similarity), "node long, other long").distinct())
+
+
+def _mates(block: np.ndarray, label: np.ndarray, sketch: np.ndarray, bands: np.ndarray, band: int, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text of a meeting, those of the other block, or the later ones of a single block, that may be similar.
+
+    Texts that share a class, or an earlier bucket, are left out.  ``label`` may change in between.
+    """
+    low = block == block.min()
+    mine, theirs = np.flatnonzero(low), np.flatnonzero(~low)
+    for k, i in enumerate(mine):
+        mates = theirs if len(theirs) else mine[k + 1 :]
+        mates = mates[label[mates] != label[i]]
+        mates = mates[np.count_nonzero(sketch[mates] == sketch[i], axis=1) >= least * BANDS * ROWS]
+        if len(mates):
+            mates = mates[bands[i][np.argmax(bands[mates] == bands[i], axis=1)] == band]
+        yield i, mates
+
+
+def _with_mates(similarity: float):
+    """Keep the texts of each meeting that have a pair there."""
+    least = similarity - _doubt(similarity)
+
+    def with_mates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            band, low, high, texts = batch.columns
+            each, length = texts.flatten(), pc.list_value_length(texts).to_numpy()
+            block, label = (each.field(c).to_numpy() for c in ("block", "class_id"))
+            sketch, bands = _sketches(each.field("sketch")), each.field("bands").flatten().to_numpy().reshape(-1, BANDS)
+            cuts, paired = np.append(0, np.cumsum(length)), np.zeros(len(each), bool)
+            for a, b, own in zip(cuts[:-1], cuts[1:], band.to_numpy(), strict=True):
+                for i, mates in _mates(block[a:b], label[a:b], sketch[a:b], bands[a:b], own, least):
+                    paired[a + i] |= len(mates) > 0
+                    paired[a + mates] = True
+            row = pa.array(np.repeat(np.arange(batch.num_rows), length)[paired])
+            kept = each.filter(pa.array(paired))
+            yield pa.RecordBatch.from_arrays([band.take(row), low.take(row), high.take(row), *(kept.field(c) for c in MEMBER)],
+                                             names=["band", "low", "high", *MEMBER])
+
+    return with_mates
+
+
+def _link_up(similarity: float):
+    """Compare the shingles of the pairs of each meeting, whose rows follow each other; texts linked on the way count as one class."""
+    least = similarity - _doubt(similarity)
+
+    def links(rows: list[dict]) -> Iterator[tuple[int, int]]:
+        block, label = (np.array([r[c] for r in rows]) for c in ("block", "class_id"))
+        sketch = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(-1, BANDS * ROWS)
+        sets = [np.frombuffer(r["shingles"], np.uint32) for r in rows]
+        for i, mates in _mates(block, label, sketch, np.array([r["bands"] for r in rows]), rows[0]["band"], least):
+            for j in mates:
+                if label[i] != label[j]:
+                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if both >= similarity * (len(sets[i]) + len(sets[j]) - both):
+                        label[label == label[j]] = label[i]
+                        yield rows[i]["node"], rows[j]["node"]
+
+    def link_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for part in small_batches([batch], batch.schema.get_field_index("shingles")) for row in part.to_pylist())
+        for _, meeting in groupby(rows, key=lambda r: (r["band"], r["low"], r["high"])):
+            found = list(links(list(meeting)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["a", "b"])
+
+    return link_up
+
+
+def _other_links(texts: DataFrame, members: DataFrame, nodes: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` between texts that share a bucket but no class, enough to connect all that are similar.
+
+    ``members`` has ``band`` and ``node``.  The largest class of a bucket has blocks of its own, which only meet those of the other texts.
+    """
+    named = cut_lineage(members.join(classes, "node", "left").select("band", "node", F.coalesce("class_id", "node").alias("class_id")))
+    counts = named.groupBy("band", "class_id").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "class_id")).alias("main"), F.sum("n").alias("n"))
+    mixed = counts.filter(F.col("n") > F.col("main.n")).select(
+        "band", F.col("main.class_id").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("of_main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("of_rest"))
+    is_main, turn = F.col("class_id") == F.col("main"), F.xxhash64("node")
+    placed = named.join(mixed, "band").join(nodes.select("node", "sketch", "bands"), "node").withColumn(
+        "block", F.when(is_main, F.pmod(turn, "of_main")).otherwise(F.col("of_main") + F.pmod(turn, "of_rest")))
+    partners = F.sequence(F.when(is_main, F.col("of_main")).otherwise(F.lit(0)), F.col("of_main") + F.col("of_rest") - 1)
+    meeting = ["band", "low", "high"]
+    meetings = placed.withColumn("partner", F.explode(partners)).groupBy(
+        "band", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")).agg(
+        F.collect_list(F.struct(*MEMBER)).alias("texts"))
+    paired = cut_lineage(meetings.mapInArrow(
+        _with_mates(similarity), "band long, low long, high long, block long, node long, class_id long, sketch binary, bands array<long>"))
+    sets = _stored_sets(texts, paired.select(F.col("node").alias("doc_id")).distinct())
+    return cut_lineage(paired.join(sets, "node").repartition(*meeting).sortWithinPartitions(*meeting).mapInArrow(_link_up(similarity), "a long, b long"))
+
+
+def _stored_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and its ``shingles``; texts are read again only for the ``wanted`` (``doc_id``)."""
+    return cut_lineage(texts.join(sized(cut_lineage(wanted)), "doc_id", "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary")
+                       .groupBy("node").agg(F.first("shingles").alias("shingles")))
+
+
+def _links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (``node``, ``other``) that are similar, as ``a`` and ``b``."""
+    sets = _stored_sets(texts, pairs.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct())
+    others = sets.select(F.col("node").alias("other"), F.col("shingles").alias("others"))
+    judged = (sets.join(sized(pairs), "node").join(others, "other").select("node", "other", "shingles", "others")
+              .mapInArrow(_similarity, "node long, other long, similarity double"))
+    return cut_lineage(judged.filter(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("other").alias("b")))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -243,17 +351,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     members = cut_lineage(spread.join(shared, "band").select("band", "node", "company"))
     # the most central texts are those with the most company in all their buckets
     central = members.groupBy("node").agg(F.sum("company").alias("central")).join(nodes.select("node", "sketch"), "node")
-    pairs = _candidates(members.select("band", "node").join(central, "node"), similarity)
-
-    # Texts are read again only for the nodes of a pair.
-    wanted = cut_lineage(pairs.select(F.explode(F.array("node", "leader")).alias("doc_id")).distinct())
-    sets = cut_lineage(texts.join(sized(wanted), "doc_id", "left_semi").mapInArrow(_shingle_sets, "node long, shingles binary")
-                       .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    others = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("others"))
-    judged = (sets.join(sized(pairs), "node").join(others, "leader").select("node", "leader", "shingles", "others")
-              .mapInArrow(_similarity, "node long, leader long, similarity double"))
-    links = judged.filter(F.col("similarity") >= similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    classes = connected_classes(links)
+    pairs = _leader_pairs(members.select("band", "node").join(central, "node"), similarity)
+    classes = connected_classes(_links(texts, pairs, similarity))
+    more = _other_links(texts, members.select("band", "node"), nodes, classes, similarity)
+    if not more.isEmpty():
+        classes = connected_classes(more.unionAll(classes.select(F.col("node").alias("a"), F.col("class_id").alias("b"))))
     named = nodes.join(classes, "node", "left").select(*same, F.coalesce("class_id", "node").alias("class_id"))
     return signed.join(named, same, "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 

@@ -114,6 +114,15 @@ def test_near_duplicates_in_groups_larger_than_one_set_of_leaders(spark):
     assert {r.doc_id: r.class_id for r in found} == {**{i: 0 for i in range(40)}, **{100 + i: 100 + i for i in range(40)}}
 
 
+def test_true_pairs_within_a_family_of_similar_texts(spark, monkeypatch):
+    """Texts on one template agree to 0.787 with each other, but each to 0.809 with one partner, which alone shares its class (all invented)."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64, raising=False)
+    template = [f"w{k}" for k in range(204)]
+    family = [(i, " ".join([*template, *(f"pair{i // 2}-{k}" for k in range(3)), *(f"own{i}-{k}" for k in range(24))])) for i in range(300)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(family, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(300)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     element, a, b = np.arange(400, dtype=np.uint64), rng.random(400) * 3, rng.random(400) * 3
