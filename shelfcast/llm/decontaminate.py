@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.textops import let, pick, sized
+from shelfcast.llm.textops import let, pick, sized, word_count
 from shelfcast.session import cut_lineage, join_path
 
 SHINGLE = 5
@@ -37,6 +37,27 @@ def shingles(text: Column) -> Column:
     return let(words, runs)
 
 
+def _runs(text: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words, as structs with that length."""
+    words = F.split(F.btrim(F.lower(text), F.lit(_BLANK)), r"[\x20\x09-\x0D]+")
+    return let(words, lambda w: F.when(F.size(w) >= length, F.transform(
+        F.sequence(F.lit(1), F.size(w) - (length - 1)), lambda i: F.struct(F.lit(length).alias("length"), F.xxhash64(F.slice(w, i, length)).alias("run")))))
+
+
+def _short_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Pairs (``doc_id``, ``item_id``) for items of one to four words, which a document holds as one run; None without such items."""
+    count = word_count(F.col("text"))
+    short = items.withColumn("length", count).filter((count > 0) & (count < SHINGLE))
+    whole = F.coalesce(*[F.when(F.col("length") == n, F.element_at(_runs(F.col("text"), n), 1)) for n in range(1, SHINGLE)])
+    short = cut_lineage(short.select("item_id", whole.alias("whole")).select("item_id", "whole.*").distinct())
+    lengths = [r.length for r in short.select("length").distinct().collect()]
+    if not lengths:
+        return None
+    runs = F.array_distinct(F.concat(*[F.coalesce(_runs(F.col("text"), n), F.array()) for n in lengths]))
+    return texts.select("doc_id", F.explode(runs).alias("held")).select("doc_id", "held.*").join(
+        sized(short), ["length", "run"]).select("doc_id", "item_id").distinct()
+
+
 def item_signatures(item_shingles: DataFrame) -> DataFrame:
     """(``shingle``, ``item_id``, ``coordinate``, ``n_item``, ``needed``): the MinHash signature of each item."""
     most = max(p[1] for p in PARTITIONS)
@@ -56,7 +77,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """Pairs (``doc_id``, ``item_id``, ``containment``) where the document holds enough of the item.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other columns are ignored.
-    Texts of fewer than five words, empty ones and NULL have no shingles and never match.
+    An item of one to four words is held by documents that contain it as one run.  Empty texts and NULL never match.
     Rows that repeat an id count as one text with all their shingles.
     """
     own = cut_lineage(pick(items, "item_id", "text").select("item_id", F.explode(shingles(F.col("text"))).alias("shingle")).distinct())
@@ -69,8 +90,10 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     again = texts.join(sized(cut_lineage(pairs.select("doc_id").distinct())), "doc_id", "left_semi")
     held = again.select("doc_id", F.explode(shingles(F.col("text"))).alias("shingle")).join(sized(own), "shingle").distinct()
     share = F.count("*") / F.first("n_item")
-    return held.join(pairs, ["doc_id", "item_id"]).groupBy("doc_id", "item_id").agg(share.alias("containment")).filter(
+    long_ = held.join(pairs, ["doc_id", "item_id"]).groupBy("doc_id", "item_id").agg(share.alias("containment")).filter(
         F.col("containment") >= containment)
+    short = _short_items(texts, pick(items, "item_id", "text").join(own.select("item_id").distinct(), "item_id", "left_anti"))
+    return long_ if short is None else long_.unionAll(short.select("doc_id", "item_id", F.lit(1.0).alias("containment")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

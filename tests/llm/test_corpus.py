@@ -136,7 +136,8 @@ def test_contained_items_are_found_at_any_length(spark, docs, corpus, no_docs):
              (4, None), (5, ""), (6, "two words"), (7, " ".join(words[50:75] + ["other"] * 3))]
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.contained_items(docs, items).collect()}
-    assert found == {(i, k) for k in (1, 2, 7) for i in (corpus[46][0], corpus[47][0])} | {(corpus[48][0], k) for k in (7,) if corpus[48][1].find(" ".join(words[50:75])) >= 0}
+    assert found == {(i, k) for k in (1, 2, 7) for i in (corpus[46][0], corpus[47][0])} | {(corpus[48][0], k) for k in (7,) if corpus[48][1].find(" ".join(words[50:75])) >= 0} | {
+        (i, 6) for i, text, _ in corpus if "two words" in (text or "")}
     assert decontaminate.contained_items(no_docs, items).count() == 0
     assert decontaminate.drop_contaminated(docs, items).count() == docs.count() - len({d for d, _ in found})
 
