@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfcast.llm.textops import let, pick, sized, word_count
-from shelfcast.session import cut_lineage, join_path
+from shelfcast.session import cut_lineage, join_path, scratch_path
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: Words in the mix per word in the corpus, and the most that a source may be repeated.
@@ -112,7 +112,13 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, seed
     NULL is a source of its own; repeated rows are drawn one by one; an empty table
     gives no rows.  The same input and seed give the same mix.
     """
-    sized = cut_lineage(pick(docs, "doc_id", "text", "source").select("doc_id", word_count(F.col("text")).alias("size"), "source"))
+    return _drawn(pick(docs, "doc_id", "text", "source"), weights, share, seed)
+
+
+def _drawn(docs: DataFrame, weights, share: float, seed: int) -> DataFrame:
+    """The mix of ``docs``, whose columns besides ``doc_id``, ``text`` and ``source`` follow at the end."""
+    more = [c for c in docs.columns if c not in ("doc_id", "text", "source")]
+    sized = cut_lineage(docs.select("doc_id", word_count(F.col("text")).alias("size"), "source", *more))
     targets = source_targets(sized, weights, share).withColumnRenamed("source", "_source")
     rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(MOST_COPIES))).otherwise(0.0)
     rated = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "source_docs")
@@ -120,16 +126,23 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, seed
     open_ = F.col("part") > 0
     named = rated.withColumn("mixed", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
     drawn = round_parts(named.filter(open_), "mixed", seed)
-    columns = ["doc_id", "size", "source_size", "target", "whole", "part"]
+    columns = ["doc_id", "size", "source_size", "target", "whole", "part", *more]
     copies = (F.col("whole") + F.col("part")).cast("long")
     return drawn.select(columns).unionAll(named.filter(~open_).select(columns)).select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
+        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"), *more)
 
 
 def take_mix(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, seed: int = 0) -> DataFrame:
-    """``docs`` with all columns, each document as often as the mix takes it."""
-    taken = cut_lineage(mix_sources(docs, weights, share, seed).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")))
-    joined = docs.join(sized(taken.select("doc_id", F.col("copies").alias("_copies"))), "doc_id")
+    """``docs`` with all columns, each row as often as the mix takes it.
+
+    Rows are stored with a number first, so that those without an id or with the same id keep their own copies.
+    """
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    drawn = _drawn(pick(rows, "doc_id", "text", "source", "_row"), weights, share, seed)
+    taken = cut_lineage(drawn.filter("copies > 0").select("_row", F.col("copies").alias("_copies")))
+    joined = rows.join(sized(taken), "_row")
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
 
 

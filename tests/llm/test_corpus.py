@@ -158,6 +158,16 @@ def test_mix_meets_targets(spark, docs, corpus, no_docs):
     assert mixing.mix_sources(no_docs).count() == 0
 
 
+def test_rows_without_an_own_id_keep_their_copies(spark):
+    rows = [(None if i % 2 else i % 10, f"t{i} " * (1 + i % 30), f"s{i % 3}") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    count = lambda text: len(text.split())
+    taken, targets = Counter(), {r.source: r.target for r in mixing.source_targets(table.selectExpr("source", "size(split(trim(text), ' ')) size")).collect()}
+    for r in mixing.take_mix(table).collect():
+        taken[r.source] += count(r.text)
+    assert all(abs(taken[s] - target) <= 30 for s, target in targets.items())
+
+
 def test_shards_are_level_and_slots_gapless(spark, corpus, docs, no_docs, scratch):
     rows = spark.createDataFrame([(i, "t" * (i % 97)) for i in range(5000)] + [(5000 + i, "copy") for i in range(2500)], "doc_id long, text string")
     out = sharding.shard_documents(rows, scratch + "/map").cache()
