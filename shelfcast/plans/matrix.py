@@ -100,6 +100,8 @@ class RatingMatrix:
 
 def build_matrix(ratings: DataFrame, by: Sequence[str] = (), check: bool = True) -> RatingMatrix:
     by = list(by)
+    # Both dictionaries, the duplicate check and the cells read the ratings; the feed is resolved once.
+    ratings = cut_lineage(ratings.select(*by, "store", "product", "rating"))
     stores = mx.store_dictionary(ratings, by)
     products = cut_lineage(mx.product_dictionary(ratings, by))
     cells = cut_lineage(mx.rating_cells(ratings, stores, products, by, check=check))
