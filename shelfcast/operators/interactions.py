@@ -10,6 +10,7 @@ them.  That resolution is an upsert expressed as a grouped aggregation.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,37 +69,51 @@ def period_rows(depletions: DataFrame, period: dt.date | None = None) -> DataFra
     )
 
 
-def resolve_latest(rows: DataFrame, key: list[str], load: str = "load_id", value: str = "raw_quantity") -> DataFrame:
+def resolve_latest(rows: DataFrame, key: list[str], load: str = "load_id", value: str = "raw_quantity",
+                   also: Sequence[str] = ()) -> DataFrame:
     """Upsert rule: per key, rows of the greatest load count; the greatest value wins.
 
-    NULL values lose to any number and win only when all are NULL.  The rows
-    are hash partitioned on the key once; both aggregation levels then run
-    inside that partitioning, so the plan has a single shuffle.
+    NULL values lose to any number and win only when all are NULL.  Measures in ``also`` are resolved by
+    the same rule, each on its own.  The rows are hash partitioned on the key once; both aggregation
+    levels then run inside that partitioning, so the plan has a single shuffle.
     """
-    per_load = (
-        rows.repartition(*key)
-        .groupBy(*key, load)
-        .agg(F.max(value).alias("_v"))
-    )
-    return per_load.groupBy(*key).agg(
-        F.max_by("_v", load).alias(value), F.max(load).alias(load)
-    )
+    measures = [value, *also]
+    per_load = rows.repartition(*key).groupBy(*key, load).agg(*[F.max(m).alias(f"_{m}") for m in measures])
+    return per_load.groupBy(*key).agg(*[F.max_by(f"_{m}", load).alias(m) for m in measures], F.max(load).alias(load))
 
 
-def current_interactions(depletions: DataFrame, period: dt.date | None = None) -> DataFrame:
+def current_interactions(depletions: DataFrame, period: dt.date | None = None, last_year: bool = False) -> DataFrame:
     """Current 90-day quantity per (market, store, product) for one period.
 
     Codes are compared exactly as stored.  Columns: market, store, product,
-    raw_quantity, load_id.
+    raw_quantity, load_id, and with ``last_year`` also last_year_quantity.
     """
+    also = ["last_year_quantity"] if last_year else []
     rows = period_rows(depletions, period).select(
         F.col("mkt_cd").alias("market"),
         F.col("tdlinx_store_cd").alias("store"),
         F.col("master_pkg_sku_cd").alias("product"),
         nan_to_null("l90_ty_qty").alias("raw_quantity"),
+        nan_to_null("l90_ly_qty").alias("last_year_quantity"),
         "load_id",
     )
-    return resolve_latest(rows, KEY).select(*KEY, "raw_quantity", "load_id")
+    return resolve_latest(rows, KEY, also=also).select(*KEY, "raw_quantity", *also, "load_id")
+
+
+def year_over_year(current: DataFrame) -> DataFrame:
+    """Per market and product, this year's quantity against last year's over the stores that report both.
+
+    ``current`` comes from ``current_interactions`` with ``last_year``.  A missing figure counts neither as growth
+    nor as decline.  Columns: market, product, stores, ty_qty, ly_qty, change (NULL unless ly_qty > 0), shrinking.
+    """
+    both = F.col("raw_quantity").isNotNull() & F.col("last_year_quantity").isNotNull()
+    sums = current.groupBy("market", "product").agg(
+        F.count(F.when(both, 1)).alias("stores"),
+        F.sum(F.when(both, F.col("raw_quantity"))).alias("ty_qty"),
+        F.sum(F.when(both, F.col("last_year_quantity"))).alias("ly_qty"))
+    return sums.withColumns({
+        "change": F.when(F.col("ly_qty") > 0, (F.col("ty_qty") - F.col("ly_qty")) / F.col("ly_qty")),
+        "shrinking": F.col("ty_qty") < F.col("ly_qty")})
 
 
 def filter_market(current: DataFrame, market: str) -> DataFrame:

@@ -192,16 +192,17 @@ def score_all(
             mats = blocks.value
             arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
             for batch in batches:
-                feats = _features(batch)
                 for key, idx in _groups(batch, by):
                     blk = mats.get(key)
                     if blk is None:
                         continue
                     codes, first, matrix = blk
                     codes = pa.array(codes, pa.string())
+                    # groups may have models of different rank
+                    feats = _features(batch.select(["features"]).take(pa.array(idx)))
                     for s in range(0, len(idx), SUB_BLOCK):
-                        rows = idx[s:s + SUB_BLOCK]
-                        scores = feats[rows] @ matrix.T
+                        rows, x = idx[s:s + SUB_BLOCK], feats[s:s + SUB_BLOCK]
+                        scores = x @ matrix.T
                         p = scores.shape[1]
                         if exclude_bought:
                             keepmask = ~_marks(batch, rows, "bought", first, p)
@@ -259,7 +260,6 @@ def top_n(
         def run(batches, blocks=blocks):
             mats = blocks.value
             for batch in batches:
-                feats = _features(batch)
                 if isinstance(n, int):
                     ns = np.full(batch.num_rows, n, dtype=np.int64)
                 else:
@@ -270,12 +270,14 @@ def top_n(
                         continue
                     codes, first, matrix = blk
                     codes = pa.array(codes, pa.string())
+                    # groups may have models of different rank
+                    feats = _features(batch.select(["features"]).take(pa.array(idx)))
                     for s in range(0, len(idx), SUB_BLOCK):
-                        rows = idx[s:s + SUB_BLOCK]
+                        rows, x = idx[s:s + SUB_BLOCK], feats[s:s + SUB_BLOCK]
                         if single_precision:
-                            scores = feats[rows].astype(np.float32) @ matrix.T.astype(np.float32)
+                            scores = x.astype(np.float32) @ matrix.T.astype(np.float32)
                         else:
-                            scores = feats[rows] @ matrix.T
+                            scores = x @ matrix.T
                         p = scores.shape[1]
                         masked = np.where(_marks(batch, rows, "bought", first, p), np.nan, -scores)
                         order = np.argsort(masked, axis=1, kind="stable")
@@ -293,7 +295,7 @@ def top_n(
                         cols = {c: batch.column(c).take(take) for c in by + keep}
                         cols["rank"] = pa.array((kk + 1).astype(np.int32), pa.int32())
                         cols["product"] = codes.take(pa.array(cc, pa.int64()))
-                        exact = np.einsum("ij,ij->i", feats[rows][rr], matrix[cc])
+                        exact = np.einsum("ij,ij->i", x[rr], matrix[cc])
                         cols["score"] = pa.array(exact, pa.float64())
                         cols["_wanted"] = pa.array(ns[rows][rr], pa.int64())
                         yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +97,11 @@ class RatingMatrix:
         """Every store of the dictionary with its lists (NULL lists where it has no cell)."""
         return self.stores.join(self.lists(), self.by + ["store_idx"], "left")
 
+    def over(self, products: DataFrame) -> RatingMatrix:
+        """The same stores over another product dictionary; cells of products outside it are left out."""
+        cells = self.cells.drop("product_idx").join(F.broadcast(products), self.by + ["product"])
+        return replace(self, products=products, cells=cut_lineage(cells.select(*self.cells.columns)), sizes={})
+
 
 def build_matrix(ratings: DataFrame, by: Sequence[str] = (), check: bool = True) -> RatingMatrix:
     by = list(by)

@@ -64,7 +64,7 @@ def als_fit(spark: SparkSession, tables_dir: str, rank: int = 10, regularization
             alpha: float = 1.0, max_iter: int = 15, seed: int = 7) -> DataFrame:
     """Store and product factors of one implicit ALS fit on all IL ratings."""
     m = build_matrix(prepare_ratings(spark, tables_dir))
-    sf, pf = fit_implicit_als(m.cells, rank, regularization, alpha, max_iter, seed)
+    sf, pf = fit_implicit_als(m.cells, rank=rank, regularization=regularization, alpha=alpha, max_iter=max_iter, seed=seed)
     stores = with_zero_vectors(m.stores, sf, "store_idx", rank).select(
         F.lit("store").alias("kind"), F.col("store").alias("code"), "features")
     products = with_zero_vectors(m.products, pf, "product_idx", rank).select(

@@ -162,6 +162,19 @@ WHERE product NOT IN (SELECT master_sku_cd FROM product_catalog)
 GROUP BY product
 """
 
+YEAR_OVER_YEAR_BY_MARKET_SQL = f"""
+WITH ly AS (
+  SELECT d.mkt_cd AS market, d.tdlinx_store_cd AS store, d.master_pkg_sku_cd AS product, d.load_id,
+         max(CASE WHEN isnan(d.l90_ly_qty) THEN NULL ELSE d.l90_ly_qty END) AS ly
+  FROM store_depletions d WHERE d.period_end = (SELECT max(period_end) FROM store_depletions) GROUP BY ALL),
+c AS (
+  SELECT c.market, c.product, CASE WHEN ly.ly IS NOT NULL THEN c.raw_quantity END AS ty,
+         CASE WHEN c.raw_quantity IS NOT NULL THEN ly.ly END AS ly
+  FROM ({CURRENT_INTERACTIONS_SQL}) c JOIN ly USING (market, store, product, load_id)),
+s AS (SELECT market, product, count(ty) AS stores, sum(ty) AS ty_qty, sum(ly) AS ly_qty FROM c GROUP BY ALL)
+SELECT *, CASE WHEN ly_qty > 0 THEN (ty_qty - ly_qty) / ly_qty END AS change, ty_qty < ly_qty AS shrinking FROM s
+"""
+
 
 # ---------------------------------------------------------------- operators on DataFrames
 
@@ -298,3 +311,7 @@ def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products sold in the latest period that the catalog does not list."""
     return ia.unknown_products(load_current(spark, tables_dir), read_catalog(spark, tables_dir))
 
+
+def year_over_year_by_market(spark: SparkSession, tables_dir: str, period: dt.date | None = None) -> DataFrame:
+    """Each product's depletions in a market against the same window a year earlier, to flag shrinking products."""
+    return ia.year_over_year(ia.current_interactions(read_depletions(spark, tables_dir), period, last_year=True))

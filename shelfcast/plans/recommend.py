@@ -22,8 +22,9 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import trimmed
 from shelfcast.operators import reports as rp
 from shelfcast.operators import scoring as sc
-from shelfcast.operators.model import fit_implicit_als
+from shelfcast.operators.model import FittedProducts, fit_products
 from shelfcast.operators.search import grid_search
 from shelfcast.plans.catalog import stocked_descriptions
 from shelfcast.plans.matrix import RatingMatrix, build_matrix, classify_requests, lookup_stores
@@ -40,6 +41,8 @@ from shelfcast.session import checkpoint_dir, cut_lineage, join_path, scratch_pa
 from shelfcast.sources import sinks
 from shelfcast.sources.tables import read_catalog, read_depletions, read_requests
 
+T = TypeVar("T")
+
 SINGLE_MARKET_GRID = {"alpha": [1.0, 100.0], "factors": [10, 80], "regularization": [0.001]}
 BY_MARKET_GRID = {"alpha": [1.0, 10.0, 100.0], "factors": [10, 20, 40, 80], "regularization": [0.001, 0.1]}
 BY_MARKET_MARKETS = ("AL", "AK", "IL")
@@ -58,6 +61,17 @@ def search_market(matrix: RatingMatrix, grid: Mapping[str, Sequence], repeats: i
     return grid_search(matrix, grid, repeats=repeats, seed=HOLDOUT_SEED, share=HOLDOUT_SHARE)
 
 
+def market_matrix(ratings: DataFrame, market: str) -> RatingMatrix:
+    """The matrix of one market in the ratings of several."""
+    return build_matrix(ratings.where(F.col("market") == F.lit(market)).drop("market"))
+
+
+def each_market(job: Callable[[str], T], markets: Sequence[str]) -> list[T]:
+    """Results of ``job`` for every market; markets share nothing, so their Spark jobs run side by side."""
+    with ThreadPoolExecutor(max(len(markets), 1)) as pool:
+        return list(pool.map(job, markets))
+
+
 def recommend_single_market(spark: SparkSession, tables_dir: str, market: str = "IL",
                             target: str | None = None, grid: Mapping[str, Sequence] = SINGLE_MARKET_GRID,
                             repeats: int = 1) -> DataFrame:
@@ -69,41 +83,41 @@ def recommend_single_market(spark: SparkSession, tables_dir: str, market: str =
     return sinks.write_new_table(out, target or scratch_path(spark, "predictions"))
 
 
-def _fingerprint(spark: SparkSession, tables_dir: str, payload: dict) -> str:
-    feed = read_depletions(spark, tables_dir).agg(
-        F.count(F.lit(1)).alias("rows"), F.max("load_id").alias("load"), F.max("period_end").alias("period")
-    ).first()
-    catalog_rows = read_catalog(spark, tables_dir).count()
-    body = json.dumps({**payload, "tables": tables_dir, "rows": feed["rows"], "load": feed["load"],
-                       "period": str(feed["period"]), "catalog": catalog_rows}, sort_keys=True, default=str)
-    return hashlib.sha1(body.encode()).hexdigest()[:16]
-
-
 def default_by_market_target(spark: SparkSession, tables_dir: str, markets: Sequence[str],
                              grid: Mapping[str, Sequence], repeats: int) -> str:
-    """A location named after the inputs and parameters, so finished work is found again."""
-    key = _fingerprint(spark, tables_dir, {"markets": list(markets), "grid": grid, "repeats": repeats})
-    return join_path(checkpoint_dir(spark), f"shelfcast-by-market-{key}")
+    """A location named after the tables folder and the parameters, so finished work is found again."""
+    key = json.dumps([tables_dir, list(markets), grid, repeats], default=str)
+    return join_path(checkpoint_dir(spark), f"shelfcast-by-market-{hashlib.sha1(key.encode()).hexdigest()[:16]}")
+
+
+def run_marks(ratings: DataFrame, descriptions: DataFrame, markets: Sequence[str], grid: Mapping[str, Sequence],
+              repeats: int) -> dict[str, str]:
+    """Per market a text that changes with its ratings, the descriptions or the parameters of the search."""
+
+    def checksum(*columns: str):
+        return F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")
+
+    labels = descriptions.agg(checksum("product", "description")).first()[0]
+    found = dict(ratings.groupBy("market").agg(checksum("store", "product", "rating")).collect())
+    return {m: json.dumps([found.get(m), labels, grid, repeats], default=str) for m in markets}
 
 
 def run_markets(spark: SparkSession, tables_dir: str, target: str, markets: Sequence[str] = BY_MARKET_MARKETS,
                 grid: Mapping[str, Sequence] = BY_MARKET_GRID, repeats: int = 30) -> None:
     """Fit, score and write every market not yet recorded as complete in ``target``.
 
-    Markets search concurrently (each market is its own model); their table
-    writes are serialised, and each is recorded once committed.
+    A record holds for the ratings, descriptions and parameters that it was made with; a market
+    for which any of these changed is done again.  Markets search concurrently (each market is its own
+    model); their table writes are serialised, and each is recorded once committed.
     """
-    done = sinks.completed(spark, target)
-    todo = [m for m in markets if m not in done]
-    if not todo:
-        return
-    ratings = cut_lineage(ratings_by_market(load_current(spark, tables_dir)).where(F.col("market").isin(*todo)))
+    ratings = cut_lineage(ratings_by_market(load_current(spark, tables_dir)).where(F.col("market").isin(*markets)))
     descriptions = stocked_descriptions(read_catalog(spark, tables_dir))
+    marks, done = run_marks(ratings, descriptions, markets, grid, repeats), sinks.completed(spark, target)
+    todo = [m for m in markets if done.get(m) != marks[m]]
     write_lock = threading.Lock()
 
     def one(m):
-        matrix = build_matrix(ratings.where(F.col("market") == F.lit(m)).drop("market"))
-        result = search_market(matrix, grid, repeats)
+        result = search_market(market_matrix(ratings, m), grid, repeats)
         models = join_path(target, "_models", f"market={m}")
         result.store_factors.select("store", "store_idx", "features").write.mode("overwrite").parquet(
             join_path(models, "stores"))
@@ -114,10 +128,9 @@ def run_markets(spark: SparkSession, tables_dir: str, target: str, markets: Sequ
         out = scored_pairs(sf, pf, descriptions).withColumn("market", F.lit(m))
         with write_lock:
             sinks.write_partitions(out, target, by=["market"])
-            sinks.mark_complete(spark, target, m, json.dumps(result.best, default=str))
+            sinks.mark_complete(spark, target, m, marks[m])
 
-    with ThreadPoolExecutor(len(todo)) as pool:
-        list(pool.map(one, todo))
+    each_market(one, todo)
 
 
 def read_predictions(spark: SparkSession, target: str, markets: Sequence[str]) -> DataFrame:
@@ -155,10 +168,14 @@ def _bought_lists(ratings: DataFrame, products: DataFrame, by: Sequence[str]) ->
 
 
 def serve_store_requests(spark: SparkSession, tables_dir: str, target: str | None = None,
-                         markets: Sequence[str] = BY_MARKET_MARKETS) -> DataFrame:
-    """Every answerable request's top-n unbought products from its market's best model."""
-    target = target or default_by_market_target(spark, tables_dir, markets, BY_MARKET_GRID, 30)
-    run_markets(spark, tables_dir, target, markets)
+                         markets: Sequence[str] = BY_MARKET_MARKETS, grid: Mapping[str, Sequence] = BY_MARKET_GRID,
+                         repeats: int = 30) -> DataFrame:
+    """Every answerable request's top-n unbought products from its market's best model.
+
+    Models that ``recommend_by_market`` has left at ``target`` are used again as long as they are up to date.
+    """
+    target = target or default_by_market_target(spark, tables_dir, markets, grid, repeats)
+    run_markets(spark, tables_dir, target, markets, grid, repeats)
     stores, products = read_models(spark, target)
     ratings = ratings_by_market(load_current(spark, tables_dir)).where(F.col("market").isin(*markets))
     requests = read_requests(spark, tables_dir).select(
@@ -173,11 +190,16 @@ def serve_store_requests(spark: SparkSession, tables_dir: str, target: str | Non
     return top.select("request_id", "rank", "product", F.col("score").alias("prediction"))
 
 
-def fit_market_model(matrix: RatingMatrix, rank: int = 10, regularization: float = 0.01, alpha: float = 1.0):
-    """One implicit ALS fit on all of a market's ratings; factors cover every dictionary id."""
-    sf, pf = fit_implicit_als(matrix.cells, rank, regularization, alpha)
-    return (sc.with_zero_vectors(matrix.stores, sf, "store_idx", rank),
-            sc.with_zero_vectors(matrix.products, pf, "product_idx", rank))
+def fit_market(matrix: RatingMatrix, rank: int = 10, regularization: float = 0.01, alpha: float = 1.0) -> FittedProducts:
+    """One fit on all of a market's ratings."""
+    return fit_products(matrix.cells, matrix.products.count(), rank, regularization, alpha)
+
+
+def fit_market_model(matrix: RatingMatrix, **parameters) -> tuple[DataFrame, DataFrame]:
+    """Store and product factors of ``fit_market``, covering every dictionary id."""
+    fitted = fit_market(matrix, **parameters)
+    return (sc.with_zero_vectors(matrix.stores, fitted.store_factors(matrix.cells), "store_idx", fitted.model.rank),
+            sc.with_zero_vectors(matrix.products, fitted.product_factors(matrix.cells.sparkSession), "product_idx", fitted.model.rank))
 
 
 def top5_new_products_per_store(spark: SparkSession, tables_dir: str, market: str = "IL", n: int = 5) -> DataFrame:

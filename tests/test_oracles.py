@@ -13,7 +13,7 @@ JOBS = [
     (prepare, "winsorize_all"), (prepare, "winsorize_by_market"), (prepare, "winsorize_bounds_by_market"),
     (prepare, "prepare_ratings"), (prepare, "prepare_ratings_by_market"), (prepare, "binary_rating"),
     (prepare, "log_rating"), (prepare, "store_share_rating"), (prepare, "confidence_scale"),
-    (prepare, "duplicate_pair_check"), (prepare, "unknown_products"),
+    (prepare, "duplicate_pair_check"), (prepare, "unknown_products"), (prepare, "year_over_year_by_market"),
     (catalog, "filter_stock_type"), (catalog, "distinct_catalog_codes"), (catalog, "distinct_descriptions"),
     (catalog, "catalog_conflicts"),
     (matrix, "positive_cells"), (matrix, "key_dictionaries"), (matrix, "rating_matrix"),

@@ -80,3 +80,11 @@ def test_unbought_pairs(spark):
     products = spark.createDataFrame([("p0", 0), ("p1", 1)], "product string, product_idx int")
     got = sorted((r.store, r.product) for r in sc.unbought_pairs(stores, products).collect())
     assert got == [("s0", "p0"), ("s1", "p0"), ("s1", "p1")]
+
+
+def test_groups_may_have_models_of_different_rank(spark):
+    stores = spark.createDataFrame([("a", "s1", [1.0, 2.0]), ("b", "s2", [1.0, 1.0, 1.0, 1.0])], "g string, store string, features array<float>").coalesce(1)
+    products = spark.createDataFrame([("a", "p", 0, [3.0, 1.0]), ("b", "p", 0, [1.0, 2.0, 3.0, 4.0])],
+                                     "g string, product string, product_idx int, features array<float>")
+    assert {r.store: r.score for r in sc.score_all(stores, products, by=["g"]).collect()} == {"s1": 5.0, "s2": 10.0}
+    assert {r.store: r.score for r in sc.top_n(stores, products, 1, by=["g"]).collect()} == {"s1": 5.0, "s2": 10.0}
