@@ -45,6 +45,37 @@ SPACE = "\t-\r \x85\xa0  -     　"
 ship_by_value(__name__)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable bytes as they are, the others from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+class Words(dict):
+    """Ids of words, as bytes, each found when it is first asked for."""
+
+    letters = _byte_letters()
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        head = word.rstrip(".,;:!?")
+        body = head[1:] if head[:1] == " " else head
+        if not body.isalpha() or max(body) >= "\u0250":
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif head != word:
+            # Letters and the signs after them are never joined.
+            self[word] = both = self[head] + self[word[len(head):]]
+            return both
+        else:
+            # A run of Latin letters is one piece, which needs no splitting rules.
+            ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        self[word] = found = array.array("I", ids).tobytes()
+        return found
+
+
 class Encoder:
     """Ids of whole texts, as bytes.
 
@@ -53,21 +84,21 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        rules = json.loads(self.tokenizer.to_str())
-        split = rules["pre_tokenizer"] or {}
-        apart = (rules["normalizer"], rules["post_processor"], split.get("type"), split.get("add_prefix_space"), split.get("use_regex")) == (
-            None, None, "ByteLevel", False, True)
-        self.words = re.compile(f"[{SPACE}]*+[^{SPACE}]+|[{SPACE}]+" if apart else r"(?s).+").findall
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known, rules = Words(self.tokenizer), json.loads(self.tokenizer.to_str())
+        split, model = rules["pre_tokenizer"] or {}, rules["model"]
+        self.apart = (rules["normalizer"], rules["post_processor"], split.get("type"), split.get("add_prefix_space"), split.get("use_regex"),
+                      model.get("type", "BPE"), model.get("dropout"), model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")) == (
+                          None, None, "ByteLevel", False, True, "BPE", None, None, None)
+        self.words = re.compile(f"[{SPACE}]*+[^{SPACE}]+|[{SPACE}]+").findall
 
     def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
-        words = [self.words(text or "") for text in texts]
+        if not self.apart:
+            found = self.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+            return [array.array("I", f.ids).tobytes() for f in found]
         if len(self.known) > WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = array.array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, text)) for text in words]
+        return [b"".join(map(self.known.__getitem__, self.words(text or ""))) for text in texts]
 
 
 _ENCODERS: dict[str, Encoder] = {}
