@@ -184,13 +184,14 @@ def _doubt(similarity: float) -> float:
 def _pair_up(similarity: float):
     """Compare each member of a bucket with the leaders that stand before it.
 
-    A pair is left out where both agree so well with an earlier leader that this one should link them.
+    A pair is put out in the first bucket that the two share and that the leader leads, as far as sketches tell.
+    It is left out where both agree so well with an earlier leader that this one should link them.
     """
     least, sure = similarity - _doubt(similarity), similarity + _doubt(similarity) * 0.9
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, sketch, leaders = batch.columns
+            at, node, sketch, leaders = batch.columns
             n, each, node = batch.num_rows, leaders.flatten(), node.to_numpy()
             length = pc.list_value_length(leaders).to_numpy()
             row = np.repeat(np.arange(n), length)
@@ -199,12 +200,15 @@ def _pair_up(similarity: float):
             me = leader == node[row]
             own = np.full(n, LEADERS)
             own[row[me]] = place[me]
-            agree = (_sketches(sketch)[row] == theirs).mean(axis=1)
+            same = _sketches(sketch)[row] == theirs
+            agree = same.mean(axis=1)
             agree[place >= own[row]] = 0
+            led = each.field("led").to_numpy()[:, None] >> np.arange(BANDS) & 1 > 0
+            here = (same.reshape(-1, BANDS, ROWS).all(axis=2) & led).argmax(axis=1) == at.to_numpy()[row]
             best = np.full(n, len(row))
             close = np.flatnonzero(agree >= sure)
             np.minimum.at(best, row[close], close)
-            pair = np.flatnonzero(agree >= least)
+            pair = np.flatnonzero((agree >= least) & here)
             before = np.minimum(best[row[pair]], pair)
             pair = pair[(before == pair) | ((theirs[before] == theirs[pair]).mean(axis=1) < sure)]
             yield _pairs(node[row[pair]], leader[pair])
@@ -219,13 +223,14 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 def _leader_pairs(members: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs (``node``, ``other``) of a leader and a member of its bucket that may be similar.
 
-    ``members`` has ``band``, ``node``, ``central`` and ``sketch``.
+    ``members`` has ``band`` and its number ``at``, ``node``, ``central`` and ``sketch``.
     """
     first = Window.partitionBy("band").orderBy(F.desc("central"), "node")
-    leaders = cut_lineage(
-        members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= LEADERS)
-        .groupBy("band").agg(F.sort_array(F.collect_list(F.struct("place", "node", "sketch"))).alias("leaders")))
-    return cut_lineage(members.join(leaders, "band").select("node", "sketch", "leaders").mapInArrow(
+    leading = cut_lineage(members.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= LEADERS))
+    led = leading.groupBy("node").agg(F.sum(F.expr("shiftleft(1, at)")).alias("led"))
+    leaders = cut_lineage(leading.join(led, "node").groupBy("band").agg(
+        F.sort_array(F.collect_list(F.struct("place", "node", "sketch", "led"))).alias("leaders")))
+    return cut_lineage(members.join(leaders, "band").select("at", "node", "sketch", "leaders").mapInArrow(
         _pair_up(similarity), "node long, other long").distinct())
 
 
@@ -346,12 +351,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     signed = cut_lineage(texts.mapInArrow(_sign, "doc_id long, n long, key1 long, key2 long, bands array<long>, sketch binary"))
     same = ["n", "key1", "key2"]
     nodes = cut_lineage(signed.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
-    spread = nodes.select("node", F.explode("bands").alias("band"))
+    spread = nodes.select("node", F.posexplode("bands").alias("at", "band"))
     shared = spread.groupBy("band").agg(F.count("*").alias("company")).filter("company > 1")
-    members = cut_lineage(spread.join(shared, "band").select("band", "node", "company"))
+    members = cut_lineage(spread.join(shared, "band").select("band", "at", "node", "company"))
     # the most central texts are those with the most company in all their buckets
     central = members.groupBy("node").agg(F.sum("company").alias("central")).join(nodes.select("node", "sketch"), "node")
-    pairs = _leader_pairs(members.select("band", "node").join(central, "node"), similarity)
+    pairs = _leader_pairs(members.select("band", "at", "node").join(central, "node"), similarity)
     classes = connected_classes(_links(texts, pairs, similarity))
     more = _other_links(texts, members.select("band", "node"), nodes, classes, similarity)
     if not more.isEmpty():
