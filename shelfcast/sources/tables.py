@@ -4,15 +4,24 @@ A folder of tables holds one Parquet dataset per table, named
 ``<table>.parquet``.  Every read binds columns by name to a declared schema
 and refuses files whose stored schema lacks a column or stores it with
 another type, so a changed upstream export fails loudly instead of turning
-into NULL columns.  Only the footer is consulted for the check; the scan
-itself stays lazy, so filters and projections still reach Parquet.
+into NULL columns.  Only footers are read for the check, those of many files on the
+executors; the scan itself stays lazy, so filters and projections still reach Parquet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfcast.session import ship_by_value
+
+ship_by_value(__name__)
+
 DEPLETIONS_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.LongType()),
@@ -70,10 +79,63 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+#: How Parquet files store the declared types: physical and logical type.
+STORED_TYPES = {
+    "bigint": ("INT64 NONE", "INT64 INT"),
+    "int": ("INT32 NONE", "INT32 INT"),
+    "double": ("DOUBLE NONE",),
+    "string": ("BYTE_ARRAY STRING",),
+    "date": ("INT32 DATE",),
+    "timestamp": ("INT64 TIMESTAMP", "INT96 NONE"),
+}
+
+
+def _file_problems(schema: T.StructType):
+    """For each file the columns that it lacks or stores with another type, or "unread" where this worker cannot open it."""
+    wanted = {f.name: (f.dataType.simpleString(), STORED_TYPES[f.dataType.simpleString()]) for f in schema.fields}
+
+    def problems(uri: str) -> str:
+        try:
+            files, path = pyarrow.fs.FileSystem.from_uri(uri)
+            with files.open_input_file(path) as handle:
+                columns = pq.ParquetFile(handle).schema
+        except (pa.ArrowException, OSError, ImportError):
+            return "unread"
+        stored = {c.name: f"{c.physical_type} {c.logical_type.type}" for c in (columns.column(i) for i in range(len(columns)))}
+        return "; ".join(f"missing column {name}" if name not in stored else f"column {name} is stored as {stored[name]}, expected {kind}"
+                         for name, (kind, kinds) in wanted.items() if stored.get(name) not in kinds)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("problem", pa.array([problems(uri) for uri in batch.column(0).to_pylist()], pa.string()))
+
+    return check
+
+
+def check_files(spark: SparkSession, files: Sequence[str], schema: T.StructType) -> None:
+    """Fail unless every Parquet file carries the declared columns and types."""
+    if not files:
+        return
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), spark.sparkContext.defaultParallelism))
+    for file, problem in listed.mapInArrow(_file_problems(schema), "file string, problem string").where("problem != ''").collect():
+        if problem == "unread":  # a store that only Spark's readers know
+            check_schema(spark.read.parquet(file).schema, schema, file)
+        else:
+            raise SchemaMismatch(f"{file}: {problem}")
+
+
+def check_parquet(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail unless all of the Parquet dataset at ``path`` carries the declared columns and types."""
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, schema, path)
+    files = stored.inputFiles()
+    if len(files) > 1:
+        check_files(spark, files, schema)
+
+
 def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Scan Parquet at ``path`` with ``schema``, failing on a missing or retyped column."""
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, schema, path)
+    """Scan Parquet at ``path`` with ``schema``, failing on a missing or retyped column in any file."""
+    check_parquet(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -7,12 +7,12 @@ Structured Streaming query reads the folder with the declared schema and a
 * codes are normalised (trimmed; all-digit store codes left-padded to 7
   digits, SKU codes to 6; market upper-cased) and each row is checked;
 * bad rows form ``quarantine``, with the first failing check as reason;
-* good rows form ``accepted``, the upsert log; the current table is that log
-  resolved per (market, store, SKU, period_end): greatest load first, then
+* good rows form ``accepted``, the upsert log, and are merged into the current
+  table, one row per (market, store, SKU, period_end): greatest load first, then
   greatest quantity, NULL lowest - the same rule as a batch run, so late
   rows are applied, never dropped;
 * per load, a summary row (rows, bad, late, repeats) and its greatest
-  period_end are written to ``loads``;
+  period_end are written to ``loads``; a load that goes on in a later batch is summed up anew;
 * rows behind a 14-day event-time watermark (greatest period_end of all
   earlier loads minus 14 days) form ``late``.
 
@@ -20,6 +20,10 @@ Every output of a micro-batch is written under ``batch=<id>`` with
 overwrite, and the stream checkpoint records which files each batch holds,
 so a restart after a failure rewrites at most the unfinished batch: nothing
 is lost or counted twice.
+
+The current table is kept by period.  A batch writes new versions of the periods that it touches, usually one or
+two, and then one small commit that names the version of every period.  Readers follow the last commit, so they
+never see half a batch.  Older versions stay in place for readers that still use them.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.functions.columns import left_pad_digits, nan_to_null, trimmed
 from shelfcast.operators.interactions import resolve_latest
 from shelfcast.session import join_path, nothing_stored
-from shelfcast.sources.tables import DEPLETIONS_SCHEMA, check_schema, read_depletions
+from shelfcast.sources.tables import DEPLETIONS_SCHEMA, check_files, check_parquet, read_depletions
 
 WATERMARK_DAYS = 14
 CURRENT_KEY = ["market", "store", "product", "period_end"]
@@ -65,7 +69,12 @@ def quarantined(df: DataFrame) -> DataFrame:
 
 def accepted(df: DataFrame) -> DataFrame:
     """Good rows in upsert form: market, store, product, period_end, raw_quantity, load_id."""
-    return normalised(df).where(F.col("reason").isNull()).select(
+    return accepted_view(normalised(df))
+
+
+def accepted_view(checked: DataFrame) -> DataFrame:
+    """``accepted`` for rows that were normalised already."""
+    return checked.where(F.col("reason").isNull()).select(
         F.col("_mkt").alias("market"), F.col("_store").alias("store"), F.col("_sku").alias("product"),
         "period_end", nan_to_null("l90_ty_qty").alias("raw_quantity"), "load_id")
 
@@ -114,11 +123,10 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 class FeedSink:
     """``foreachBatch`` handler writing the feed's outputs under ``target``.
 
-    Per micro-batch: one pass gathers per-load statistics, the watermarks of
-    the batch's loads follow from those of all earlier loads, then every row
-    is written once to ``rows`` with its check result, watermark and late
-    flag, and the per-load summary to ``loads``.  Quarantine, the upsert log
-    and the late rows are views of ``rows``.
+    Per micro-batch: the watermarks of the batch's loads follow from the periods of
+    all earlier loads, then every row is written once to ``rows`` with its check
+    result, watermark and late flag, the good ones are merged into ``current``, and the
+    per-load summary goes to ``loads``.  Quarantine, the upsert log and the late rows are views of ``rows``.
     """
 
     def __init__(self, target: str):
@@ -130,40 +138,75 @@ class FeedSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = f"batch={batch_id}"
-        checked = normalised(batch).persist()
+        if "_file" in batch.columns:
+            check_files(spark, [r[0] for r in batch.select("_file").distinct().collect()], DEPLETIONS_SCHEMA)
+        checked = normalised(batch.select(*FEED_COLUMNS)).persist()
         try:
-            stats = load_stats(checked.select(*FEED_COLUMNS)).persist()
             earlier = _read_or_none(spark, self.path("loads"))
-            history = stats.select("load_id", "max_period_end")
+            periods = checked.groupBy("load_id").agg(F.max("period_end").alias("max_period_end")).persist()
+            history = periods
             if earlier is not None:
-                history = history.unionByName(
-                    earlier.where(F.col("batch") != batch_id).select("load_id", "max_period_end"))
+                earlier = earlier.where(F.col("batch") < batch_id)
+                history = history.unionByName(earlier.select("load_id", "max_period_end"))
             # a load may arrive over several batches; it counts once, with its greatest period
             history = history.groupBy("load_id").agg(F.max("max_period_end").alias("max_period_end"))
-            marks = watermarks(history).join(stats.select("load_id"), "load_id").persist()
+            marks = watermarks(history).join(periods.select("load_id"), "load_id")
             rows = checked.join(F.broadcast(marks), "load_id", "left").withColumn(
                 "late", F.coalesce(F.col("period_end") < F.col("watermark"), F.lit(False)))
             rows.write.mode("overwrite").parquet(join_path(self.path("rows"), part))
             written = spark.read.parquet(join_path(self.path("rows"), part))
+            self._merge(accepted_view(written), batch_id)
+            if earlier is not None:
+                continued = [r[0] for r in earlier.join(periods, "load_id", "left_semi").select("load_id").distinct().collect()]
+                if continued:
+                    before = spark.read.parquet(self.path("rows")).where((F.col("batch") < batch_id) & F.col("load_id").isin(continued))
+                    written = written.unionByName(before.drop("batch"))
             late_counts = written.where("late").groupBy("load_id").agg(F.count(F.lit(1)).alias("late"))
-            summary = stats.join(late_counts, "load_id", "left").withColumn(
+            summary = load_stats(written.select(*FEED_COLUMNS)).join(late_counts, "load_id", "left").withColumn(
                 "late", F.coalesce(F.col("late"), F.lit(0)).cast("long"))
             summary.write.mode("overwrite").parquet(join_path(self.path("loads"), part))
-            marks.unpersist()
-            stats.unpersist()
+            periods.unpersist()
         finally:
             checked.unpersist()
 
+    def _merge(self, good: DataFrame, batch_id: int) -> None:
+        """Write and commit new versions of the periods in ``good``."""
+        spark, period = good.sparkSession, F.coalesce(F.col("period_end").cast("string"), F.lit("none"))
+        touched = [r[0] for r in good.select(period).distinct().collect()]
+        versions = current_versions(spark, self.target, before=batch_id)
+        known = {p: v for p, v in versions.items() if p in touched}
+        rows = good if not known else good.unionByName(_read_versions(spark, self.target, known))
+        current_from(rows).withColumn("period", period).write.mode("overwrite").partitionBy("period").parquet(
+            join_path(self.path("current"), f"batch={batch_id}"))
+        commit = [(p, v) for p, v in {**versions, **dict.fromkeys(touched, batch_id)}.items()]
+        spark.createDataFrame(commit, "period string, version long").coalesce(1).write.mode("overwrite").parquet(
+            join_path(self.path("commits"), f"batch={batch_id}"))
+
+
+def current_versions(spark: SparkSession, target: str, before: int | None = None) -> dict[str, int]:
+    """The batch that wrote each period's rows, by the last commit, or by the last one ``before`` a batch."""
+    commits = _read_or_none(spark, join_path(target, "commits"))
+    if commits is None:
+        return {}
+    if before is not None:
+        commits = commits.where(F.col("batch") < before)
+    last = commits.agg(F.max("batch")).first()[0]
+    return {} if last is None else {r.period: r.version for r in commits.where(F.col("batch") == last).collect()}
+
+
+def _read_versions(spark: SparkSession, target: str, versions: dict[str, int]) -> DataFrame:
+    paths = [join_path(target, "current", f"batch={v}", f"period={p}") for p, v in versions.items()]
+    return spark.read.parquet(*paths).select(*CURRENT_KEY, "raw_quantity", "load_id")
+
 
 def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str | None = None,
                  files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the feed stream from ``landing`` into ``target``; returns the running query."""
-    stored = spark.read.parquet(landing).schema
-    check_schema(stored, DEPLETIONS_SCHEMA, landing)
+    check_parquet(spark, landing, DEPLETIONS_SCHEMA)
     reader = spark.readStream.schema(DEPLETIONS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing)
+    stream = reader.parquet(landing).select("*", F.col("_metadata.file_path").alias("_file"))
     writer = stream.writeStream.foreachBatch(FeedSink(target)).option(
         "checkpointLocation", checkpoint or join_path(target, "_stream"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -181,14 +224,15 @@ def run_ingest(spark: SparkSession, landing: str, target: str, files_per_batch:
 def read_output(spark: SparkSession, target: str, name: str) -> DataFrame:
     """A feed output: 'quarantine', 'accepted' (the upsert log), 'late' or 'loads'."""
     if name == "loads":
-        return spark.read.parquet(join_path(target, "loads")).drop("batch")
+        stored = spark.read.parquet(join_path(target, "loads"))
+        columns = [c for c in stored.columns if c not in ("load_id", "batch")]
+        last = stored.groupBy("load_id").agg(F.max_by(F.struct(*columns), "batch").alias("last"))
+        return last.select("load_id", "last.*")
     rows = spark.read.parquet(join_path(target, "rows"))
     if name == "quarantine":
         return rows.where(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
     if name == "accepted":
-        return rows.where(F.col("reason").isNull()).select(
-            F.col("_mkt").alias("market"), F.col("_store").alias("store"), F.col("_sku").alias("product"),
-            "period_end", nan_to_null("l90_ty_qty").alias("raw_quantity"), "load_id")
+        return accepted_view(rows)
     if name == "late":
         return rows.where("late").select(
             "load_id", "loaded_at", "mkt_cd", "tdlinx_store_cd", "master_pkg_sku_cd", "period_end",
@@ -197,7 +241,11 @@ def read_output(spark: SparkSession, target: str, name: str) -> DataFrame:
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return current_from(read_output(spark, target, "accepted"))
+    """The current table as of the last committed batch."""
+    versions = current_versions(spark, target)
+    if not versions:
+        return current_from(accepted(spark.createDataFrame([], DEPLETIONS_SCHEMA)))
+    return _read_versions(spark, target, versions)
 
 
 # ---------------------------------------------------------------- batch forms over a tables folder

@@ -66,11 +66,11 @@ def test_export_needs_a_key(spark, scratch):
 
 
 def test_completion_markers(spark, scratch):
-    assert sinks.completed(spark, scratch) == set()
+    assert sinks.completed(spark, scratch) == {}
     sinks.mark_complete(spark, scratch, "AL")
     sinks.mark_complete(spark, scratch, "AL")
     sinks.mark_complete(spark, scratch, "IL")
-    assert sinks.completed(spark, scratch) == {"AL", "IL"}
+    assert sinks.completed(spark, scratch) == {"AL": "", "IL": ""}
 
 
 def test_declared_schema_rejects_changed_table(spark, tables, scratch):

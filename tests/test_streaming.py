@@ -1,8 +1,9 @@
 import datetime as dt
 import os
 
+import pytest
 
-from shelfcast.sources.tables import DEPLETIONS_SCHEMA
+from shelfcast.sources.tables import DEPLETIONS_SCHEMA, SchemaMismatch, read_depletions
 from shelfcast.streaming import feed
 
 
@@ -65,3 +66,58 @@ def test_a_load_over_two_batches_keeps_one_row_per_bad_row(spark, scratch):
         feed.run_ingest(spark, landing, target, files_per_batch=1)
     assert feed.read_output(spark, target, "quarantine").count() == len(rows)
     assert spark.read.parquet(os.path.join(target, "rows")).where("watermark is not null").isEmpty()
+
+
+def test_a_load_over_two_batches_has_one_summary_row(spark, scratch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    rows = load_rows()
+    for part in (rows[:2], rows[2:4], rows[4:]):  # the third row repeats the second, in another file
+        spark.createDataFrame(part, DEPLETIONS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        feed.run_ingest(spark, landing, target, files_per_batch=1)
+    found = {r.load_id: (r.rows, r.bad, r.late, r.repeats) for r in feed.read_output(spark, target, "loads").collect()}
+    assert found == {1: (3, 0, 0, 1), 2: (4, 4, 0, 0), 3: (2, 0, 1, 0)}
+    assert feed.read_output(spark, target, "loads").count() == 3
+
+
+def test_a_restart_in_mid_update_neither_loses_nor_repeats(spark, scratch, monkeypatch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    rows = load_rows()
+    spark.createDataFrame(rows[:3], DEPLETIONS_SCHEMA).coalesce(1).write.parquet(landing)
+    feed.run_ingest(spark, landing, target)
+    before = sorted(feed.read_current(spark, target).collect())
+    spark.createDataFrame(rows[3:], DEPLETIONS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+
+    real = feed.load_stats
+
+    def stopped(df):
+        raise RuntimeError("stopped after the current table was written")
+
+    monkeypatch.setattr(feed, "load_stats", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        feed.run_ingest(spark, landing, target)
+    monkeypatch.setattr(feed, "load_stats", real)
+    versions = feed.current_versions(spark, target, before=1)
+    assert sorted(feed._read_versions(spark, target, versions).collect()) == before
+    feed.run_ingest(spark, landing, target)
+    batch = feed.current_from(feed.accepted(spark.createDataFrame(rows, DEPLETIONS_SCHEMA)))
+    assert sorted(feed.read_current(spark, target).collect(), key=repr) == sorted(batch.collect(), key=repr)
+
+
+def test_one_file_without_a_column_fails_table_and_stream(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    path = os.path.join(tables, "store_depletions.parquet")
+    good = spark.createDataFrame(load_rows(), DEPLETIONS_SCHEMA).coalesce(1)
+    good.write.parquet(path)
+    good.write.mode("append").parquet(path)
+    assert read_depletions(spark, tables).count() == 18
+    feed.run_ingest(spark, path, os.path.join(scratch, "out"))
+    good.drop("l90_ly_qty").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="l90_ly_qty"):
+        read_depletions(spark, tables)
+    with pytest.raises(SchemaMismatch):
+        feed.run_ingest(spark, path, os.path.join(scratch, "out"))
+    other = os.path.join(scratch, "other", "store_depletions.parquet")
+    good.write.parquet(other)
+    good.withColumn("load_id", good.load_id.cast("int")).write.mode("append").parquet(other)
+    with pytest.raises(SchemaMismatch, match="load_id"):
+        read_depletions(spark, os.path.join(scratch, "other"))
