@@ -6,6 +6,8 @@ rounding.  Two documents with open fractions meet, words move at random from one
 the other until one of them is all in or all out, and the other goes on to
 meet the next.  No words are lost on the way, so a source misses its target by
 less than its last open document, while each document keeps its expected share.
+Documents longer than the source's mean are settled first.  What their last one gains or loses in the end
+is taken from or given to the shorter ones, so a source misses its target by a short document at most.
 
 The meetings form a tree: blocks of a few dozen documents are settled in parallel,
 and the one open document of each goes to the next level.  Everything is
@@ -30,14 +32,14 @@ MIX_SHARE, MOST_COPIES = 1.5, 2.0
 FAN_IN = 48
 
 
-def source_targets(sized: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, most: float = MOST_COPIES) -> DataFrame:
+def source_targets(documents: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, most: float = MOST_COPIES) -> DataFrame:
     """Per ``source``: ``source_size``, ``source_docs`` and ``target``.
 
     Sources in code point order, NULL last, get the ``weights`` in turn.  Targets share
     ``share`` of all words by weight, but stop at ``most`` times the source's size; what is
     over goes to the others by weight.  The windows run over one row per source.
     """
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
+    sources = documents.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (rank % len(weights) + 1).cast("int"))
     ranked = sources.withColumn("weight", weight).withColumn("cap", F.col("source_size") * F.lit(float(most)))
@@ -83,9 +85,9 @@ def round_parts(parts: DataFrame, by: str, seed: int = 0) -> DataFrame:
     the last one of each ``by`` is drawn by its own fraction.
     """
     names = [c for c in parts.columns if c not in (by, "block")]
-    counts = parts.groupBy(by).agg(F.ceil(F.count("*") / (FAN_IN // 2)).alias("blocks"))
+    counts = cut_lineage(parts.groupBy(by).agg(F.ceil(F.count("*") / (FAN_IN // 2)).alias("blocks")))
     most = counts.agg(F.max("blocks")).first()[0] or 0
-    rows = parts.join(counts, by).withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks"))).drop("blocks")
+    rows = parts.join(sized(counts), by).withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks"))).drop("blocks")
     settled, level = [], 0
     while True:
         chance = F.pmod(F.xxhash64("doc_id", F.lit(seed), F.lit(level)), F.lit(1 << 52)) / float(1 << 52)
@@ -104,6 +106,22 @@ def round_parts(parts: DataFrame, by: str, seed: int = 0) -> DataFrame:
         most, level = -(-most // FAN_IN), level + 1
 
 
+def _settle(parts: DataFrame, by: str, seed: int) -> DataFrame:
+    """``round_parts`` for long documents, then for short ones, which make up for what the long ones miss.
+
+    ``long`` tells which are which; all documents of one ``by`` come with the same ``part``.
+    """
+    long_ = cut_lineage(round_parts(parts.filter("long"), by, seed))
+    taken = F.sum(F.when(F.col("part") == 1.0, F.col("size")).otherwise(0))
+    missed = long_.groupBy(by).agg(taken.alias("_taken"), F.sum("size").alias("_long"))
+    short = parts.filter("not long")
+    missed = cut_lineage(short.groupBy(by).agg(F.sum("size").alias("_short")).join(missed, by))
+    rows = short.join(sized(missed), by, "left")
+    even = F.col("part") + (F.col("part") * F.col("_long") - F.col("_taken")) / F.col("_short")
+    part = F.when(even.isNull(), F.col("part")).otherwise(F.least(F.greatest(even, F.lit(0.0)), F.lit(1.0)))
+    return long_.unionByName(round_parts(rows.withColumn("part", part).select(parts.columns), by, seed))
+
+
 def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, seed: int = 0) -> DataFrame:
     """How many copies of each row of ``docs`` (``doc_id``, ``text``, ``source``) the mix takes.
 
@@ -118,14 +136,15 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE, seed
 def _drawn(docs: DataFrame, weights, share: float, seed: int) -> DataFrame:
     """The mix of ``docs``, whose columns besides ``doc_id``, ``text`` and ``source`` follow at the end."""
     more = [c for c in docs.columns if c not in ("doc_id", "text", "source")]
-    sized = cut_lineage(docs.select("doc_id", word_count(F.col("text")).alias("size"), "source", *more))
-    targets = source_targets(sized, weights, share).withColumnRenamed("source", "_source")
+    counted = cut_lineage(docs.select("doc_id", word_count(F.col("text")).alias("size"), "source", *more))
+    targets = source_targets(counted, weights, share).withColumnRenamed("source", "_source")
     rate = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(MOST_COPIES))).otherwise(0.0)
-    rated = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "source_docs")
+    rated = counted.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
+        "long", F.col("size") * F.col("source_docs") > F.col("source_size")).drop("_source", "source_docs")
     rated = cut_lineage(rated.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate)))
     open_ = F.col("part") > 0
     named = rated.withColumn("mixed", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source")
-    drawn = round_parts(named.filter(open_), "mixed", seed)
+    drawn = _settle(named.filter(open_), "mixed", seed)
     columns = ["doc_id", "size", "source_size", "target", "whole", "part", *more]
     copies = (F.col("whole") + F.col("part")).cast("long")
     return drawn.select(columns).unionAll(named.filter(~open_).select(columns)).select(

@@ -32,7 +32,7 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 def _send(chunk: Chunk, s: Segments) -> bytes:
     words = chunk.codes[_ranges(chunk.first[s.number] + s.start, s.count + SPAN_WORDS - 1)]
-    return pack_segments(s, s.count.astype(np.uint8), (words >> np.uint64(32)).astype(np.uint32))
+    return pack_segments(s, s.count.astype(np.uint8), words)
 
 
 def parse_block(doc: np.ndarray, count: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -47,7 +47,7 @@ def parse_block(doc: np.ndarray, count: np.ndarray, words: np.ndarray) -> np.nda
     owner = np.repeat(np.arange(len(count)), count)
     key, power = np.zeros(len(at), np.uint64), powers(SPAN_WORDS)
     for k in range(SPAN_WORDS):
-        key += mix(words[at + k].astype(np.uint64)) * power[k]
+        key += mix(words[at + k]) * power[k]
     # the index: for each window, its first occurrence in the earliest document
     order = np.lexsort((doc[owner], key))
     new = np.append(True, key[order][1:] != key[order][:-1])
@@ -77,7 +77,7 @@ def parse_block(doc: np.ndarray, count: np.ndarray, words: np.ndarray) -> np.nda
 
 
 def _compare(packs: list[bytes]) -> list[np.ndarray]:
-    runs = [unpack_segments(p, np.uint8, np.uint32) for p in packs]
+    runs = [unpack_segments(p, np.uint8, np.uint64) for p in packs]
     doc, count, words = (np.concatenate([r[k] for r in runs]) for k in range(3))
     mask = parse_block(doc, count.astype(np.int64), words)
     return np.split(mask, np.cumsum([len(r[0]) for r in runs])[:-1])

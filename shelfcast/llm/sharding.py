@@ -5,8 +5,8 @@ of each slot are added up, and a small versioned table maps slots to shards.
 To rebalance, only that table is edited: single slots move, everything else
 stays where it is.
 
-Equal texts share a slot, unless a group of them alone would weigh too much for one
-shard to stay level; such a group is dealt out by document.
+Equal texts share a slot.  Only a group that outweighs a mean shard is dealt out by document, as no
+placement of it could leave the shards level.
 """
 
 from __future__ import annotations
@@ -14,17 +14,18 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfcast.llm.textops import pick
-from shelfcast.session import cut_lineage, join_path, scratch_path
+from shelfcast.session import cut_lineage, join_path, nothing_stored, scratch_path
 
 SLOTS = 4096
 SHARDS = 24
-#: A group of equal texts heavier than this share of a mean shard is dealt out by document.
-GROUP_SHARE = 0.002
+#: Parts of a slot that are numbered on their own, so that no task sorts all rows of a large group.
+SLOT_PARTS = 16
 MAP_SCHEMA = "version int, slot int, shard int, bytes long, n_rows long"
 
 
@@ -77,9 +78,10 @@ def _slotted(docs: DataFrame, shards: int) -> DataFrame:
     rows = cut_lineage(rows)
     total = rows.agg(F.sum("size")).first()[0] or 0
     heavy = rows.groupBy("text_hash").agg(F.sum("size").alias("group_size"), F.count("*").alias("copies")).filter(
-        (F.col("copies") > 1) & (F.col("group_size") > GROUP_SHARE * total / shards)).select("text_hash", F.lit(True).alias("heavy"))
+        (F.col("copies") > 1) & (F.col("group_size") * shards > total)).select("text_hash", F.lit(True).alias("heavy"))
     key = F.when(F.col("heavy"), F.xxhash64("text_hash", "doc_id")).otherwise(F.xxhash64("text_hash"))
-    return rows.join(heavy, "text_hash", "left").select(
+    # fewer groups than shards can outweigh a mean shard
+    return rows.join(F.broadcast(heavy), "text_hash", "left").select(
         "doc_id", "size", "text_crc32", F.pmod(key, F.lit(SLOTS)).cast("int").alias("virtual_slot"))
 
 
@@ -98,15 +100,28 @@ def slot_map(slotted: DataFrame, shards: int, previous: DataFrame | None = None)
         [(version, s, to[s], r["bytes"], r["n_rows"]) for s, r in sorted(found.items())], MAP_SCHEMA)
 
 
+def stored_map(spark: SparkSession, path: str) -> DataFrame | None:
+    """All versions of the slot map at ``path``, if there are any."""
+    try:
+        return cut_lineage(spark.read.parquet(path))
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
+        return None
+
+
 def shard_documents(docs: DataFrame, map_path: str, shards: int = SHARDS, previous: DataFrame | None = None) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``) with its shard and its place there.
 
     The law is ``bytes``: shards hold nearly equal sizes, a size being the text's UTF-8 bytes
     plus 8.  ``slot`` numbers the rows of a shard from 0 without gaps.  The slot map is
-    appended to ``map_path`` under its version.  A NULL text counts as empty,
-    repeated rows are placed one by one, and an empty table gives no rows.
+    appended to ``map_path`` under the next version; it continues from ``previous`` or, unless given, from
+    the version stored there.  A NULL text counts as empty, repeated rows are placed one by one,
+    an empty table gives no rows, and other columns are ignored.
     """
     slotted = cut_lineage(_slotted(docs, shards))
+    if previous is None:
+        previous = stored_map(docs.sparkSession, map_path)
     slot_map(slotted, shards, previous).coalesce(1).write.mode("append").parquet(map_path)
     mapping = docs.sparkSession.read.schema(MAP_SCHEMA).parquet(map_path)
     newest = mapping.agg(F.max("version").alias("version"))
@@ -114,10 +129,14 @@ def shard_documents(docs: DataFrame, map_path: str, shards: int = SHARDS, previo
     # at most SLOTS rows from here on
     before = F.sum("n_rows").over(Window.partitionBy("shard").orderBy("slot")) - F.col("n_rows")
     mapping = mapping.select(F.col("slot").alias("virtual_slot"), "shard", before.alias("before"), "version")
-    place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
-    return slotted.withColumn("place", place.cast("long") - 1).join(F.broadcast(mapping), "virtual_slot").select(
+    parted = slotted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SLOT_PARTS)).cast("int"))
+    parts = parted.groupBy("virtual_slot", "part").agg(F.count("*").alias("n"))
+    parts = parts.withColumn("first", F.sum("n").over(Window.partitionBy("virtual_slot").orderBy("part")) - F.col("n")).drop("n")
+    offsets = parts.join(F.broadcast(mapping), "virtual_slot")  # at most SLOTS x SLOT_PARTS rows
+    place = F.row_number().over(Window.partitionBy("virtual_slot", "part").orderBy("doc_id", "text_crc32", "size")) - 1
+    return parted.withColumn("place", place.cast("long")).join(F.broadcast(offsets), ["virtual_slot", "part"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-        (F.col("before") + F.col("place")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+        (F.col("before") + F.col("first") + F.col("place")).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot", F.col("version").alias("map_version"))
 
 

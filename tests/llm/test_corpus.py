@@ -13,6 +13,8 @@ from shelfcast.llm import (
     main_text,
     mixing,
     near_duplicates,
+    passage_dedup,
+    repeats,
     repetition,
     sharding,
     toxicity,
@@ -179,6 +181,47 @@ def test_shards_are_level_and_slots_gapless(spark, corpus, docs, no_docs, scratc
     assert sharding.shard_documents(no_docs, scratch + "/map3").count() == 0
 
 
+def test_equal_texts_share_a_shard_and_a_second_call_continues(spark, scratch):
+    rows = [(i, "t" * (i % 97) + str(i)) for i in range(4000)] + [(4000 + i, f"copy {i % 9}") for i in range(900)] + [(7, "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    first = sharding.shard_documents(docs, scratch + "/map").collect()
+    shards = defaultdict(set)
+    for r in first:
+        shards[r.text_crc32].add(r.shard)
+    assert len(first) == len(rows) and all(len(s) == 1 for s in shards.values())
+    loads = Counter()
+    for r in first:
+        loads[r.shard] += r["size"]
+    assert max(loads.values()) < 1.02 * min(loads.values())
+    second = sharding.shard_documents(docs, scratch + "/map").collect()
+    assert {r.map_version for r in second} == {2} and len(second) == len(rows)
+    place = lambda rows: Counter((r.doc_id, r.text_crc32, r.shard) for r in rows)
+    assert place(first) == place(second)
+
+
+def test_one_long_document_does_not_move_its_source_off_target(spark):
+    rows = [(i, "w " * (5000 if i == 0 else 20 + i % 30), "a") for i in range(900)] + [(900 + i, "w " * 40, "b") for i in range(900)]
+    for seed in range(3):
+        mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), seed=seed).collect()
+        for target in {r.target for r in mixed}:
+            assert abs(sum(r.taken for r in mixed if r.target == target) - target) <= 50
+
+
+def test_passages_compare_whole_words(monkeypatch):
+    # made-up word codes that agree in one half only, as two different words may
+    words = np.arange(1, 14, dtype=np.uint64) << np.uint64(32)
+    other = words.copy()
+    other[-1] += np.uint64(1)
+    doc, count = np.array([1, 2]), np.array([1, 1])
+    assert passage_dedup.parse_block(doc, count, np.concatenate([words, other])).tolist() == [0, 0]
+    assert passage_dedup.parse_block(doc, count, np.concatenate([words, words])).tolist() == [0, 1]
+    segments = repeats.Segments(*[np.array([3]) for _ in range(6)])
+    chunk = type("OneDocument", (), {"codes": other, "first": np.array([0] * 4)})()
+    segments.start, segments.count = np.array([0]), np.array([1])
+    (_, _, sent), = [repeats.unpack_segments(passage_dedup._send(chunk, segments), np.uint8, np.uint64)]
+    assert sent.tolist() == other.tolist()
+
+
 def test_rebalancing_moves_few_slots():
     weights = {s: 100 + s % 7 for s in range(2000)}
     before = sharding.assign_slots(weights, 10)
