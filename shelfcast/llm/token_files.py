@@ -34,7 +34,7 @@ from shelfcast.llm.textops import pick, small_batches
 from shelfcast.session import cut_lineage, join_path, scratch_path, ship_by_value
 
 #: Ids in a frame, packed bytes in a file, and words whose ids a worker remembers.
-FRAME_IDS, FILE_BYTES, WORDS = 1 << 16, 16 << 20, 500_000
+FRAME_IDS, FILE_BYTES, WORDS = 1 << 16, 16 << 20, 1_000_000
 #: Id that ends each document.
 END_ID = 2
 #: Skippable frames: of the index, and of the seek table with its descriptor (checksums present) and closing number.
