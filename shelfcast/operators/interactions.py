@@ -10,12 +10,14 @@ them.  That resolution is an upsert expressed as a grouped aggregation.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import FOLLOWS_QUANTITY, nan_to_null
+from shelfcast.operators.reports import bought_flag
 
 KEY = ["market", "store", "product"]
 
@@ -57,16 +59,16 @@ def latest_period(depletions: DataFrame) -> dt.date | None:
     return depletions.agg(F.max("period_end")).first()[0]
 
 
+def coded_rows(depletions: DataFrame) -> DataFrame:
+    """Rows whose market, store and SKU codes are all present."""
+    return depletions.dropna(subset=["mkt_cd", "tdlinx_store_cd", "master_pkg_sku_cd"])
+
+
 def period_rows(depletions: DataFrame, period: dt.date | None = None) -> DataFrame:
     """Rows of one period whose market, store and SKU codes are all present."""
     if period is None:
         period = latest_period(depletions)
-    return depletions.where(
-        (F.col("period_end") == F.lit(period))
-        & F.col("mkt_cd").isNotNull()
-        & F.col("tdlinx_store_cd").isNotNull()
-        & F.col("master_pkg_sku_cd").isNotNull()
-    )
+    return coded_rows(depletions.where(F.col("period_end") == F.lit(period)))
 
 
 def resolve_latest(rows: DataFrame, key: list[str], load: str = "load_id", value: str = "raw_quantity",
@@ -82,28 +84,76 @@ def resolve_latest(rows: DataFrame, key: list[str], load: str = "load_id", value
     return per_load.groupBy(*key).agg(*[F.max_by(f"_{m}", load).alias(m) for m in measures], F.max(load).alias(load))
 
 
-def current_interactions(depletions: DataFrame, period: dt.date | None = None, last_year: bool = False) -> DataFrame:
-    """Current 90-day quantity per (market, store, product) for one period.
-
-    Codes are compared exactly as stored.  Columns: market, store, product,
-    raw_quantity, load_id, and with ``last_year`` also last_year_quantity.
-    """
-    also = ["last_year_quantity"] if last_year else []
-    rows = period_rows(depletions, period).select(
+def _measured(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Feed rows under the names used here, with NaN read as NULL."""
+    return rows.select(
         F.col("mkt_cd").alias("market"),
         F.col("tdlinx_store_cd").alias("store"),
         F.col("master_pkg_sku_cd").alias("product"),
-        nan_to_null("l90_ty_qty").alias("raw_quantity"),
-        nan_to_null("l90_ly_qty").alias("last_year_quantity"),
+        "period_end",
         "load_id",
+        nan_to_null("l90_ty_qty").alias("raw_quantity"),
+        *[nan_to_null(column).alias(name) for name, column in measures.items()],
     )
-    return resolve_latest(rows, KEY, also=also).select(*KEY, "raw_quantity", *also, "load_id")
+
+
+def current_interactions(depletions: DataFrame, period: dt.date | None = None,
+                         measures: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
+    """Current 90-day quantity per (market, store, product) for one period.
+
+    Codes are compared exactly as stored.  Columns: market, store, product,
+    raw_quantity, load_id, and one for each further measure (name: feed column).
+    """
+    rows = _measured(period_rows(depletions, period), measures)
+    return resolve_latest(rows, KEY, also=list(measures)).select(*KEY, "raw_quantity", *measures, "load_id")
+
+
+def interactions_by_period(depletions: DataFrame) -> DataFrame:
+    """``current_interactions`` of every period at once, with its ``period_end``."""
+    return resolve_latest(_measured(coded_rows(depletions), {}), [*KEY, "period_end"])
+
+
+def quantity_versions(depletions: DataFrame) -> DataFrame:
+    """Every figure that a (market, store, product, period_end) ever had, and the loads between which it held.
+
+    A load's figure is the greatest quantity that it reports for the key.  A version starts with the first load of
+    the key and wherever the figure differs from that of the load before; ``to_load`` is the load that replaces it, NULL for
+    the one that still holds.  The versions with from_load <= L and a missing or later to_load are what the feed
+    said after load L.
+    """
+    key = [*KEY, "period_end"]
+    # One shuffle: both windows keep to the key that the rows are dealt by.
+    loads = _measured(coded_rows(depletions), {}).repartition(*key).groupBy(*key, "load_id").agg(
+        F.max("raw_quantity").alias("raw_quantity"))
+    by_load = Window.partitionBy(*key).orderBy("load_id")
+    starts = loads.withColumns({
+        "_nth": F.row_number().over(by_load), "_before": F.lag("raw_quantity").over(by_load),
+    }).where((F.col("_nth") == 1) | ~F.col("raw_quantity").eqNullSafe(F.col("_before")))
+    return starts.select(*key, F.row_number().over(by_load).alias("version"), "raw_quantity",
+                         F.col("load_id").alias("from_load"), F.lead("load_id").over(by_load).alias("to_load"))
+
+
+def lost_products(ratings: DataFrame, current: dt.date | None) -> DataFrame:
+    """Products that a store bought in an earlier period and does not buy in the ``current`` one.
+
+    ``ratings``: market, store, product, period_end, raw_quantity, rating.  A store without ratings in the current period
+    did not report and has lost nothing.  ``stores_buying`` counts the market's stores that still buy the product.
+    """
+    now = F.col("period_end") == F.lit(current)
+    bought = ratings.where(bought_flag())
+    lost = bought.groupBy(*KEY).agg(
+        F.max("period_end").alias("last_bought"), F.max_by("raw_quantity", "period_end").alias("last_quantity"),
+        F.count(F.lit(1)).alias("periods")).where(F.col("last_bought") < F.lit(current))
+    reported = ratings.where(now).select("market", "store").distinct()
+    buying = bought.where(now).groupBy("market", "product").agg(F.count(F.lit(1)).alias("stores_buying"))
+    return lost.join(reported, ["market", "store"], "left_semi").join(buying, ["market", "product"], "left").select(
+        *KEY, "last_bought", "last_quantity", "periods", F.coalesce("stores_buying", F.lit(0)).alias("stores_buying"))
 
 
 def year_over_year(current: DataFrame) -> DataFrame:
     """Per market and product, this year's quantity against last year's over the stores that report both.
 
-    ``current`` comes from ``current_interactions`` with ``last_year``.  A missing figure counts neither as growth
+    ``current`` comes from ``current_interactions`` with the measure ``last_year_quantity``.  A missing figure counts neither as growth
     nor as decline.  Columns: market, product, stores, ty_qty, ly_qty, change (NULL unless ly_qty > 0), shrinking.
     """
     both = F.col("raw_quantity").isNotNull() & F.col("last_year_quantity").isNotNull()

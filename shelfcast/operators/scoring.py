@@ -47,7 +47,7 @@ def _product_blocks(product_factors: DataFrame, by: Sequence[str], limit: int) -
     sizes = product_factors.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.max(F.size("features")).alias("rank"),
         F.min("product_idx").alias("lo"), F.max("product_idx").alias("hi"),
-    ).collect()
+    ).where("n > 0").collect()
     total = sum(r["n"] * max(r["rank"] or 1, 1) * 8 for r in sizes)
     chunks = max(1, -(-total // limit))
     plans = []

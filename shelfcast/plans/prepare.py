@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import interactions as ia
 from shelfcast.operators import transforms as tr
-from shelfcast.session import scratch_path
+from shelfcast.session import cut_lineage, scratch_path
 from shelfcast.sources.tables import read_catalog, read_depletions
 
 log = logging.getLogger(__name__)
@@ -175,6 +176,47 @@ s AS (SELECT market, product, count(ty) AS stores, sum(ty) AS ty_qty, sum(ly) AS
 SELECT *, CASE WHEN ly_qty > 0 THEN (ty_qty - ly_qty) / ly_qty END AS change, ty_qty < ly_qty AS shrinking FROM s
 """
 
+DEPLETION_HISTORY_SQL = """
+WITH loads AS (
+  SELECT mkt_cd AS market, tdlinx_store_cd AS store, master_pkg_sku_cd AS product, period_end, load_id,
+         max(CASE WHEN isnan(l90_ty_qty) THEN NULL ELSE l90_ty_qty END) AS q
+  FROM store_depletions
+  WHERE mkt_cd IS NOT NULL AND tdlinx_store_cd IS NOT NULL AND master_pkg_sku_cd IS NOT NULL GROUP BY ALL),
+starts AS (
+  SELECT * FROM loads WINDOW w AS (PARTITION BY market, store, product, period_end ORDER BY load_id)
+  QUALIFY row_number() OVER w = 1 OR q IS DISTINCT FROM lag(q) OVER w)
+SELECT market, store, product, period_end, row_number() OVER w AS version, q AS raw_quantity, load_id AS from_load,
+       lead(load_id) OVER w AS to_load
+FROM starts WINDOW w AS (PARTITION BY market, store, product, period_end ORDER BY load_id)
+"""
+
+_QUANTITY_BY_PERIOD_SQL = """
+SELECT market, store, product, period_end, max_by(q, load_id) AS raw_quantity FROM (
+  SELECT mkt_cd AS market, tdlinx_store_cd AS store, master_pkg_sku_cd AS product, period_end, load_id,
+         {'q': max(CASE WHEN isnan(l90_ty_qty) THEN NULL ELSE l90_ty_qty END)} AS q
+  FROM store_depletions
+  WHERE mkt_cd IS NOT NULL AND tdlinx_store_cd IS NOT NULL AND master_pkg_sku_cd IS NOT NULL GROUP BY ALL)
+GROUP BY ALL
+"""
+
+_FLOORED_BY_PERIOD_SQL = f"""
+SELECT market, store, product, period_end, raw_quantity.q AS raw_quantity,
+       CASE WHEN raw_quantity.q <= 0 THEN 0.0 ELSE raw_quantity.q END AS quantity
+FROM ({_QUANTITY_BY_PERIOD_SQL}) c
+"""
+
+LOST_PRODUCTS_PER_STORE_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce(round_even(ln(quantity + 1) * 100, 0) / 100, 0) <> 0 AS bought,
+         period_end = (SELECT max(period_end) FROM store_depletions) AS now
+  FROM ({_winsorized_sql(_FLOORED_BY_PERIOD_SQL, "quantity", "market, period_end", True)}) w)
+SELECT market, store, product, max(period_end) AS last_bought, arg_max(raw_quantity, period_end) AS last_quantity,
+       count(*) AS periods,
+       (SELECT count(*) FROM r n WHERE n.now AND n.bought AND n.market = r.market AND n.product = r.product) AS stores_buying
+FROM r WHERE bought AND (market, store) IN (SELECT (market, store) FROM r WHERE now)
+GROUP BY market, store, product HAVING NOT bool_or(now)
+"""
+
 
 # ---------------------------------------------------------------- operators on DataFrames
 
@@ -191,13 +233,13 @@ def market_ratings(current: DataFrame, market: str | None = DEFAULT_MARKET) -> D
     return rows.select("store", "product", "raw_quantity", "quantity", "rating")
 
 
-def ratings_by_market(current: DataFrame) -> DataFrame:
-    """Log ratings of every market at once, each market with its own bounds."""
+def ratings_by_market(current: DataFrame, by: Sequence[str] = ("market",)) -> DataFrame:
+    """Log ratings of every market (or other group) at once, each with its own bounds."""
     rows = current.withColumn("quantity", F.col("raw_quantity"))
     rows = tr.floor_quantity(rows)
-    rows = tr.winsorize(rows, 0.1, 0.1, ignore_zero=True, by=["market"])
+    rows = tr.winsorize(rows, 0.1, 0.1, ignore_zero=True, by=by)
     rows = tr.log_rating(rows)
-    return rows.select("market", "store", "product", "raw_quantity", "quantity", "rating")
+    return rows.select(*by, "store", "product", "raw_quantity", "quantity", "rating")
 
 
 # ---------------------------------------------------------------- jobs on a tables folder
@@ -314,4 +356,16 @@ def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_over_year_by_market(spark: SparkSession, tables_dir: str, period: dt.date | None = None) -> DataFrame:
     """Each product's depletions in a market against the same window a year earlier, to flag shrinking products."""
-    return ia.year_over_year(ia.current_interactions(read_depletions(spark, tables_dir), period, last_year=True))
+    return ia.year_over_year(ia.current_interactions(read_depletions(spark, tables_dir), period, {"last_year_quantity": "l90_ly_qty"}))
+
+
+def depletion_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each reported quantity across loads, to audit restatements and rebuild the input of earlier runs."""
+    return ia.quantity_versions(read_depletions(spark, tables_dir))
+
+
+def lost_products_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products that each store used to buy and no longer does, to win back rather than to offer as new."""
+    feed = read_depletions(spark, tables_dir)
+    ratings = cut_lineage(ratings_by_market(ia.interactions_by_period(feed), ["market", "period_end"]))
+    return ia.lost_products(ratings, ia.latest_period(feed))
