@@ -24,7 +24,7 @@ from shelfcast.session import join_path, ship_by_value
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|title|textarea|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
+    r"|<(/?)([a-z][\w:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')|=)*+)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
@@ -52,11 +52,18 @@ LABELLED = (
     "<header><h2>-3</h2><a>-2</a></header><main><h1>+6</h1><p>+55</p><p>+2</p><ul><li>+4<li>+7</ul><p>+31</p></main><aside><h3>-2</h3><p>-25</p></aside><footer><a>-2</a>-5</footer>",
     "<div class=cookie-notice>-22 <button>-1</button></div><article><header><h1>+9</h1></header><p>+60</p><div class=promo>-12</div><p>+33</p><p><a>+4</a></p></article><section id=comments><h3>-2</h3><p>-41</p><p>-18</p></section>",
     "<div id=menu><a>-1</a> <a>-1</a> <a>-2</a></div><div class=content><h1>+5</h1><p>+70</p><p>+3</p><blockquote>+20</blockquote></div><div class=sidebar><p>-30</p><a>-4</a></div><form>-6<label>-2</label></form>",
-    "<div><a>-2</a> <a>-1</a> <a>-1</a></div><div><h1>+7</h1><p>+45</p><p>+28</p><p>+12</p><p>+66</p></div><div>-4</div><div><a>-3</a> <a>-2</a></div>",
-    "<table><tr><td><a>-1</a><td><a>-2</a><td><a>-1</a></table><p>+38</p><p>+51</p><p>+17</p><p>+24</p><div><a>-2</a></div><div>-3</div>",
-    "<div><a>-3</a></div><h2>+6</h2><p>+80</p><p>+15 <a>+2</a> 9</p><p>+44</p><div>-5</div><div><a>-1</a></div><div><a>-2</a></div><div>-2</div>",
+    # Nothing here tells by its name; menus may be long, paragraphs short, and a short line that leads to links is a footer.
+    "<div><a>-2</a> <a>-1</a> <a>-1</a></div><div><h1>+7</h1><p>+45</p><p>+2</p><p>+12</p><p>+66</p></div><div>-4</div><div><a>-3</a> <a>-2</a></div>",
+    "<table><tr><td><a>-1</a><td><a>-2</a><td><a>-1</a></table><p>+38</p><p>+1</p><p>+3</p><p>+24</p><div>-3</div><div><a>-2</a></div><div><a>-1</a></div>",
+    "<div><a>-3</a></div><h2>+6</h2><p>+80</p><p>+15 <a>+2</a> 9</p><p>+4</p><p>+44</p><div>-5</div><div><a>-1</a></div><div><a>-2</a></div>",
+    "<div><a>-9</a> <a>-7</a> <a>-12</a></div><div>+5</div><div>+31</div><div>+3</div><div>+1</div><div>+58</div><div><a>-14</a></div><div><a>-8</a></div>",
+    "<ul><li><a>-4</a><li><a>-6</a><li><a>-2</a></ul><h1>+3</h1><p>+110</p><ul><li>+3<li>+2<li>+5</ul><p>+9 <a>+4</a></p><p>+21</p><ul><li><a>-11</a><li><a>-3</a></ul>",
+    "<p>+19</p><p>+3</p><p>+2</p><p>+27 <a>+6</a></p>",
+    "<p>+4</p><p>+2</p>",
+    "<h1>+3</h1><p>+64</p><p>+1</p><div>-6</div><div><a>-2</a></div>",
+    "<div><a>-22</a></div><p>+1</p><p>+5</p><div>-2 <a>-6</a></div>",
     "<article><h1>+4</h1><p>+1</p><p>+2</p></article><article class=comment><p>-35</p></article><aside>-50</aside><footer>-30</footer>",
-    "<h3>-3</h3><article><p>+30</p><p>+6</p><p><a>+3</a></p><ul><li><a>+2</a><li><a>+1</a></ul></article>",
+    "<h3><a>-3</a></h3><article><p>+30</p><p>+6</p><p><a>+3</a></p><ul><li><a>+2</a><li><a>+1</a></ul></article>",
     "<nav><a>-1</a></nav><div class=post><h1><a>+7</a></h1><p>+1</p><p>+14</p><p>+3</p></div>",
     "<main><h1>+2</h1><p>+9</p></main>",
     "<article><p>+26</p></article><aside><a>-2</a><p>-60</p></aside>",

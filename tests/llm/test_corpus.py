@@ -90,6 +90,36 @@ def test_main_text(spark):
     assert got == {1: ("A & B\nFirst line\nBe.", 20), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_main_text_of_pages_without_telling_names():
+    # Made-up blocks (tag, words, whether linked, whether main text); no name says what they are.
+    link, short = ("li", 2, True, False), ("p", 2, False, True)
+    pages = [
+        [("div", 30, True, False), ("h1", 4, False, True), ("p", 70, False, True), short, ("p", 25, False, True), ("div", 17, True, False)],
+        [link, link, link, ("p", 33, False, True), short, short, ("p", 41, False, True), ("div", 4, False, False), link, link],
+        [short, ("p", 18, False, True), short], [short],
+    ]
+    tree = main_text.labelled_tree()
+    for blocks in pages:
+        texts = [" ".join([f"w{i}"] * n) for i, (_, n, _, _) in enumerate(blocks)]
+        page = "".join(f"<{tag}>{f'<a href=/>{t}</a>' if linked else t}</{tag}>" for t, (tag, _, linked, _) in zip(texts, blocks))
+        assert main_text.main_text(page, tree) == "\n".join(t for t, b in zip(texts, blocks) if b[3])
+
+    def used(node):
+        return set() if isinstance(node, bool) else {node[0]} | used(node[2]) | used(node[3])
+
+    assert {2, 6} <= used(tree)  # link density of the block and of the one after it
+
+
+def test_main_text_of_odd_pages(spark):
+    quoted = "<p title=it's>Hello there</p><p class=\"a>b\" lang = 'x>y'>it's fine</p><p>a &lt; b</p>"
+    long_ = "<p>" + "long text " * 200_000 + "</p><p>end</p>"
+    rows = [(1, "u", quoted, "x"), (1, "u", quoted, "x"), (2, "v", long_, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = sorted((r.page_id, r.text) for r in main_text.extract_main_text(pages).collect())
+    assert got == [(1, "Hello there\nit's fine\na < b")] * 2 + [(2, ("long text " * 200_000).strip() + "\nend")]
+    assert main_text.extract_main_text(pages.limit(0)).collect() == []
+
+
 def test_near_duplicates_against_all_pairs(docs, corpus, no_docs):
     sets = {}
     for i, text, _ in corpus:
