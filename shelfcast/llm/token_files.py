@@ -18,6 +18,7 @@ import array
 import json
 import os
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
@@ -41,6 +42,8 @@ END_ID = 2
 INDEX_MAGIC, TABLE_MAGIC, CHECKSUMS, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x80, 0x8F92EAB1
 #: White space as tokenizers see it.
 SPACE = "\t-\r \x85\xa0  -     　"
+#: Signs that are never joined with letters before them; an apostrophe may be.
+SIGNS = string.punctuation.replace("'", "")
 
 ship_by_value(__name__)
 
@@ -61,7 +64,7 @@ class Words(dict):
         self.tokenizer, self.model = tokenizer, tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        head = word.rstrip(".,;:!?")
+        head = word.rstrip(SIGNS)
         body = head[1:] if head[:1] == " " else head
         if not body.isalpha() or max(body) >= "\u0250":
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
