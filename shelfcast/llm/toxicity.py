@@ -158,7 +158,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROW
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     found = pick(docs, "doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").mapInArrow(
         _featured, "doc_id long, features binary, toxic int").collect()
-    found.sort(key=lambda r: (r.doc_id, bytes(r.features)))
+    # In hashed order, so that folds do not follow a pattern in the ids.
+    found.sort(key=lambda r: (int(mix(np.array([r.doc_id]).astype(np.uint64))[0]), bytes(r.features)))
     each = [np.frombuffer(r.features, np.int32) for r in found]
     toxic = np.array([float(r.toxic) for r in found])
     del found

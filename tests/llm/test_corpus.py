@@ -77,6 +77,7 @@ def test_toxicity_end_to_end(spark, docs, no_docs):
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(150)] + [(None, 1), (3, None)], "doc_id long, toxic int")
     chain = toxicity.train_toxicity(texts, labels)
+    assert chain[-1].dense.max() > 0  # toxic ids follow a pattern, and yet every fold holds some
     assert {r.doc_id for r in toxicity.score_toxicity(texts, chain).filter("rejected").collect()} == set(range(0, 200, 4))
     assert toxicity.drop_toxic(docs, chain).count() == docs.count()
     assert toxicity.score_toxicity(no_docs, toxicity.train_toxicity(no_docs, labels)).count() == 0
