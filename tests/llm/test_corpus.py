@@ -39,7 +39,21 @@ def test_repetition_counts(docs, corpus, no_docs):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup, len(repeated))
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
-        assert not (r.base_failed and r.kept)
+
+        def share(places):
+            return sum(len(words[p]) for p in places) / max(sum(map(len, words)), 1)
+
+        shares, again, at, seen = {}, set(), 0, set()
+        for n in (5, 10):
+            grams = Counter(tuple(words[k : k + n]) for k in range(len(words) - n + 1))
+            shares[n] = share({p for k in range(len(words) - n + 1) if grams[tuple(words[k : k + n])] > 1 for p in range(k, k + n)})
+        for line in lines:
+            size = len(WORDS.findall(line))
+            again |= set(range(at, at + size)) if line in seen else set()
+            seen.add(line)
+            at += size
+        assert (r.repeat_share_5, r.repeat_share_10, r.dup_line_share) == pytest.approx((shares[5], shares[10], share(again)))
+        assert r.kept == (not r.base_failed and r.repeat_share_5 <= 0.3 and r.repeat_share_10 <= 0.2 and r.dup_line_share <= 0.3)
     assert repetition.repetition_quality(no_docs).count() == 0
 
 
