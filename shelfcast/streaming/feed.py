@@ -21,9 +21,11 @@ overwrite, and the stream checkpoint records which files each batch holds,
 so a restart after a failure rewrites at most the unfinished batch: nothing
 is lost or counted twice.
 
-The current table is kept by period.  A batch writes new versions of the periods that it touches, usually one or
-two, and then one small commit that names the version of every period.  Readers follow the last commit, so they
-never see half a batch.  Older versions stay in place for readers that still use them.
+The current table is kept by period, and a period in a few versions of falling size.  Late rows touch nearly every
+period, so a batch writes only its own changes and folds in those earlier versions that are not much larger; what
+a batch costs follows from its own rows, not from the table's.  One small commit then names the versions of every
+period.  Readers follow the last commit, so they never see half a batch, and resolve its versions by the upsert
+rule.  Older versions stay in place for readers that still use them.
 """
 
 from __future__ import annotations
@@ -39,8 +41,11 @@ from shelfcast.session import join_path, nothing_stored
 from shelfcast.sources.tables import DEPLETIONS_SCHEMA, check_files, check_parquet, read_depletions
 
 WATERMARK_DAYS = 14
+#: A version of a period is folded into new changes unless it holds more than this many times their rows.
+FOLD_RATIO = 2
 CURRENT_KEY = ["market", "store", "product", "period_end"]
 FEED_COLUMNS = [f.name for f in DEPLETIONS_SCHEMA.fields]
+COMMIT_SCHEMA = "period string, version long, size long"
 
 
 def normalised(df: DataFrame) -> DataFrame:
@@ -85,16 +90,21 @@ def current_from(accepted_rows: DataFrame) -> DataFrame:
 
 
 def load_stats(df: DataFrame) -> DataFrame:
-    """Per load: loaded_at, rows, bad, repeats and its greatest period_end."""
-    checked = normalised(df)
-    per = checked.groupBy("load_id").agg(
+    """Per load: loaded_at, rows, bad, repeats and its greatest period_end; also late, if ``df`` has that flag.
+
+    Rows that have no ``reason`` column yet are checked first.
+    """
+    checked = df if "reason" in df.columns else normalised(df)
+    counts = {"rows": F.count(F.lit(1)), "bad": F.count("reason")}
+    if "late" in df.columns:
+        counts["late"] = F.count(F.when(F.col("late"), F.lit(1)))
+    alike = checked.groupBy(*FEED_COLUMNS).agg(*[c.alias(f"_{name}") for name, c in counts.items()])
+    return alike.groupBy("load_id").agg(
         F.min("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count("reason").alias("bad"),
+        *[F.sum(f"_{name}").alias(name) for name in counts],
         F.max("period_end").alias("max_period_end"),
+        (F.sum("_rows") - F.count(F.lit(1))).alias("repeats"),
     )
-    distinct_rows = df.select(*FEED_COLUMNS).distinct().groupBy("load_id").agg(F.count(F.lit(1)).alias("_d"))
-    return per.join(distinct_rows, "load_id").withColumn("repeats", F.col("rows") - F.col("_d")).drop("_d")
 
 
 def watermarks(loads: DataFrame) -> DataFrame:
@@ -111,9 +121,9 @@ def late_rows(df: DataFrame) -> DataFrame:
         "watermark")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if not nothing_stored(error):
             raise
@@ -140,10 +150,9 @@ class FeedSink:
         part = f"batch={batch_id}"
         if "_file" in batch.columns:
             check_files(spark, [r[0] for r in batch.select("_file").distinct().collect()], DEPLETIONS_SCHEMA)
-        checked = normalised(batch.select(*FEED_COLUMNS)).persist()
+        periods = batch.groupBy("load_id").agg(F.max("period_end").alias("max_period_end")).persist()
         try:
             earlier = _read_or_none(spark, self.path("loads"))
-            periods = checked.groupBy("load_id").agg(F.max("period_end").alias("max_period_end")).persist()
             history = periods
             if earlier is not None:
                 earlier = earlier.where(F.col("batch") < batch_id)
@@ -151,7 +160,7 @@ class FeedSink:
             # a load may arrive over several batches; it counts once, with its greatest period
             history = history.groupBy("load_id").agg(F.max("max_period_end").alias("max_period_end"))
             marks = watermarks(history).join(periods.select("load_id"), "load_id")
-            rows = checked.join(F.broadcast(marks), "load_id", "left").withColumn(
+            rows = normalised(batch.select(*FEED_COLUMNS)).join(F.broadcast(marks), "load_id", "left").withColumn(
                 "late", F.coalesce(F.col("period_end") < F.col("watermark"), F.lit(False)))
             rows.write.mode("overwrite").parquet(join_path(self.path("rows"), part))
             written = spark.read.parquet(join_path(self.path("rows"), part))
@@ -161,44 +170,57 @@ class FeedSink:
                 if continued:
                     before = spark.read.parquet(self.path("rows")).where((F.col("batch") < batch_id) & F.col("load_id").isin(continued))
                     written = written.unionByName(before.drop("batch"))
-            late_counts = written.where("late").groupBy("load_id").agg(F.count(F.lit(1)).alias("late"))
-            summary = load_stats(written.select(*FEED_COLUMNS)).join(late_counts, "load_id", "left").withColumn(
-                "late", F.coalesce(F.col("late"), F.lit(0)).cast("long"))
-            summary.write.mode("overwrite").parquet(join_path(self.path("loads"), part))
-            periods.unpersist()
+            load_stats(written).write.mode("overwrite").parquet(join_path(self.path("loads"), part))
         finally:
-            checked.unpersist()
+            periods.unpersist()
 
     def _merge(self, good: DataFrame, batch_id: int) -> None:
-        """Write and commit new versions of the periods in ``good``."""
+        """Write and commit the changes in ``good``, with the smaller versions of their periods folded in."""
         spark, period = good.sparkSession, F.coalesce(F.col("period_end").cast("string"), F.lit("none"))
-        touched = [r[0] for r in good.select(period).distinct().collect()]
         versions = current_versions(spark, self.target, before=batch_id)
-        known = {p: v for p, v in versions.items() if p in touched}
-        rows = good if not known else good.unionByName(_read_versions(spark, self.target, known))
+        folded: dict[str, dict[int, int]] = {}
+        for name, size in good.groupBy(period).count().collect():
+            kept = versions.get(name, {})
+            folded[name] = {}
+            for version in sorted(kept, reverse=True):
+                if kept[version] > FOLD_RATIO * size:
+                    break
+                size += kept[version]
+                folded[name][version] = kept.pop(version)
+            versions[name] = {**kept, batch_id: size}
+        rows = good.unionByName(_stored(spark, self.target, folded)) if any(folded.values()) else good
         current_from(rows).withColumn("period", period).write.mode("overwrite").partitionBy("period").parquet(
             join_path(self.path("current"), f"batch={batch_id}"))
-        commit = [(p, v) for p, v in {**versions, **dict.fromkeys(touched, batch_id)}.items()]
-        spark.createDataFrame(commit, "period string, version long").coalesce(1).write.mode("overwrite").parquet(
+        commit = [(name, version, size) for name, kept in versions.items() for version, size in kept.items()]
+        spark.createDataFrame(commit, COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             join_path(self.path("commits"), f"batch={batch_id}"))
 
 
-def current_versions(spark: SparkSession, target: str, before: int | None = None) -> dict[str, int]:
-    """The batch that wrote each period's rows, by the last commit, or by the last one ``before`` a batch."""
-    commits = _read_or_none(spark, join_path(target, "commits"))
+def current_versions(spark: SparkSession, target: str, before: int | None = None) -> dict[str, dict[int, int]]:
+    """Per period the batches that wrote its versions, each with its most rows, by the last commit (``before`` a batch)."""
+    commits = _read_or_none(spark, join_path(target, "commits"), f"{COMMIT_SCHEMA}, batch long")
     if commits is None:
         return {}
     if before is not None:
         commits = commits.where(F.col("batch") < before)
     last = commits.agg(F.max("batch")).first()[0]
-    return {} if last is None else {r.period: r.version for r in commits.where(F.col("batch") == last).collect()}
+    out: dict[str, dict[int, int]] = {}
+    if last is not None:
+        for r in commits.where(F.col("batch") == last).collect():
+            out.setdefault(r["period"], {})[r["version"]] = r["size"] or 0
+    return out
 
 
-def _read_versions(spark: SparkSession, target: str, versions: dict[str, int]) -> DataFrame:
-    paths = [join_path(target, "current", f"batch={v}", f"period={p}") for p, v in versions.items()]
+def _stored(spark: SparkSession, target: str, versions: dict[str, dict[int, int]]) -> DataFrame:
+    paths = [join_path(target, "current", f"batch={v}", f"period={p}") for p, kept in versions.items() for v in kept]
     return spark.read.parquet(*paths).select(*CURRENT_KEY, "raw_quantity", "load_id")
 
 
+def _read_versions(spark: SparkSession, target: str, versions: dict[str, dict[int, int]]) -> DataFrame:
+    """The rows that count among ``versions``."""
+    return current_from(_stored(spark, target, versions))
+
+
 def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str | None = None,
                  files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the feed stream from ``landing`` into ``target``; returns the running query."""

@@ -121,3 +121,18 @@ def test_one_file_without_a_column_fails_table_and_stream(spark, scratch):
     good.withColumn("load_id", good.load_id.cast("int")).write.mode("append").parquet(other)
     with pytest.raises(SchemaMismatch, match="load_id"):
         read_depletions(spark, os.path.join(scratch, "other"))
+
+
+def test_a_late_row_does_not_rewrite_its_period(spark, scratch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    t, day = dt.datetime(2026, 3, 1, 2, 0, tzinfo=dt.timezone.utc), dt.date(2026, 3, 1)
+    # Made-up feed rows: one large load, then single corrections of its first store.
+    rows = [(1, t, "IL", f"{i:07d}", "004211", 1.0, day, None, None) for i in range(50)]
+    rows += [(load, t, "IL", "0000000", "004211", float(load), day, None, None) for load in (2, 3)]
+    for part in (rows[:50], rows[50:51], rows[51:]):
+        spark.createDataFrame(part, DEPLETIONS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        feed.run_ingest(spark, landing, target)
+    assert spark.read.parquet(os.path.join(target, "current", "batch=1")).count() == 1
+    assert feed.current_versions(spark, target) == {"2026-03-01": {0: 50, 2: 2}}
+    batch = feed.current_from(feed.accepted(spark.createDataFrame(rows, DEPLETIONS_SCHEMA)))
+    assert sorted(feed.read_current(spark, target).collect()) == sorted(batch.collect())
