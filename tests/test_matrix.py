@@ -58,3 +58,12 @@ def test_matrix_shape(spark):
     r = mx.matrix_shape(df).first()
     assert (r.stores, r.products, r.positives, r.cells) == (2, 2, 2, 4)
     assert r.density == pytest.approx(0.5)
+
+
+def test_pivot_holds_no_wide_rows_while_it_sorts(spark):
+    rows = [(f"{i:04d}", str(i % 3), float(i)) for i in range(1200)] + [("0001", "7", float("nan"))]
+    wide = mx.pivot_ratings(ratings(spark, rows))
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("MapInArrow") < plan.index("Sort")
+    got = [tuple(r) for r in wide.collect()]
+    assert got == [(f"{i:04d}", *[float(i) if i % 3 == j else 0.0 for j in range(3)], 0.0) for i in range(1200)]
