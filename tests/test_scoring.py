@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import scoring as sc
+from shelfcast.operators.matrix import unpivot_scores
 from shelfcast.operators.reports import store_lists
 
 
@@ -88,3 +89,12 @@ def test_groups_may_have_models_of_different_rank(spark):
                                      "g string, product string, product_idx int, features array<float>")
     assert {r.store: r.score for r in sc.score_all(stores, products, by=["g"]).collect()} == {"s1": 5.0, "s2": 10.0}
     assert {r.store: r.score for r in sc.top_n(stores, products, 1, by=["g"]).collect()} == {"s1": 5.0, "s2": 10.0}
+
+
+def test_wide_scores_melt_to_all_pairs_without_a_shuffle_of_pairs(spark):
+    stores = spark.createDataFrame([(f"S{i}", i, [float(i), 1.0]) for i in range(5)], "store string, store_idx int, features array<float>")
+    products = spark.createDataFrame([(f"P.{i}", i, [1.0, float(i)]) for i in range(4)], "product string, product_idx int, features array<float>")
+    wide = sc.score_wide(stores, products)
+    assert wide.columns == ["store", "P.0", "P.1", "P.2", "P.3"]
+    assert "Aggregate" not in wide._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(unpivot_scores(wide).collect()) == sorted(sc.score_all(stores, products).collect())
