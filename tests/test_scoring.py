@@ -98,3 +98,11 @@ def test_wide_scores_melt_to_all_pairs_without_a_shuffle_of_pairs(spark):
     assert wide.columns == ["store", "P.0", "P.1", "P.2", "P.3"]
     assert "Aggregate" not in wide._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(unpivot_scores(wide).collect()) == sorted(sc.score_all(stores, products).collect())
+
+
+def test_few_store_rows_are_scored_by_all_tasks(spark):
+    stores = spark.createDataFrame([(f"S{i}", i, [1.0]) for i in range(64)], "store string, store_idx int, features array<float>").coalesce(1)
+    products = spark.createDataFrame([("P", 0, [1.0])], "product string, product_idx int, features array<float>")
+    scored = sc.score_all(stores, products)
+    assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert scored.count() == 64
