@@ -160,6 +160,23 @@ def _short(name: np.ndarray) -> np.ndarray:
     return (name & _U(0xFFFFFFFE)).astype(np.uint32)
 
 
+def names_in_two(lists: list[np.ndarray]) -> list[np.ndarray]:
+    """Of each chunk's short names those that two documents hold, in order; the lowest bit marks names that the chunk itself has in two.
+
+    Each name is looked up once, so the work does not grow with chunks x names.
+    """
+    name = np.sort(np.concatenate(lists))
+    twice, name = name[(name & 1) == 1] & ~np.uint32(1), name & ~np.uint32(1)
+    found = np.unique(np.concatenate([twice, name[1:][name[1:] == name[:-1]]]))
+    out = []
+    for mine in lists:
+        mine = np.unique(mine & ~np.uint32(1))
+        at = np.searchsorted(found, mine)
+        mine, at = mine[at < len(found)], at[at < len(found)]
+        out.append(mine[found[at] == mine])
+    return out
+
+
 def packed(*arrays: np.ndarray) -> bytes:
     """Arrays in one compressed blob; ``unpacked`` needs their types."""
     raw = b"".join(np.int64(len(a)).tobytes() + np.ascontiguousarray(a).tobytes() for a in arrays)
@@ -241,11 +258,7 @@ def earlier_passages(
                          "names": pa.array([short[cuts[p] : cuts[p + 1]].tobytes() for p in kept], pa.binary())})
 
     def common(key: tuple, table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(b, np.uint32) for b in table["names"].to_pylist()]
-        name = np.sort(np.concatenate(lists))
-        twice, name = name[(name & 1) == 1] & ~np.uint32(1), name & ~np.uint32(1)
-        found = np.unique(np.concatenate([twice, name[1:][name[1:] == name[:-1]]]))
-        out = [np.intersect1d(mine & ~np.uint32(1), found).tobytes() for mine in lists]
+        out = [mine.tobytes() for mine in names_in_two([np.frombuffer(b, np.uint32) for b in table["names"].to_pylist()])]
         return pa.table({"part": table["part"], "chunk": table["chunk"], "names": pa.array(out, pa.binary())})
 
     def send_out(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -267,9 +280,11 @@ def earlier_passages(
                 out["pack"].append(packed(own.number.astype(np.int32), own.start, (_U(1) << own.count.astype(np.uint64)) - _U(1)))
                 s = s.take(np.flatnonzero(~settled))
                 part = _part(s.name, parts)
-                for p in np.unique(part):
-                    out["part"].append(int(p)), out["settled"].append(False)
-                    out["pack"].append(send(chunk, s.take(np.flatnonzero(part == p))))
+                order = np.argsort(part, kind="stable")
+                used, cuts = np.unique(part[order], return_index=True)
+                for p, mine in zip(used.tolist(), np.split(order, cuts[1:])):
+                    out["part"].append(p), out["settled"].append(False)
+                    out["pack"].append(send(chunk, s.take(mine)))
             out["chunk"] = [number] * len(out["part"])
         return pa.table({"part": pa.array(out["part"], pa.int32()), "chunk": pa.array(out["chunk"], pa.int32()),
                          "settled": pa.array(out["settled"], pa.bool_()), "pack": pa.array(out["pack"], pa.binary())})

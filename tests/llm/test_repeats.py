@@ -2,7 +2,9 @@
 
 import hashlib
 import re
+import time
 
+import numpy as np
 import pytest
 
 from shelfcast.llm import repeats
@@ -52,3 +54,16 @@ def test_loser_tree_merges_and_tells_common_prefixes():
     merged = [runs[r][p] for r, p in zip(order, places)]
     assert merged == sorted(x for r in runs for x in r)
     assert prefixes[1:] == [common(a, b) for a, b in zip(merged, merged[1:])]
+
+
+def test_names_of_many_chunks_are_looked_up_as_fast_as_those_of_few():
+    name = np.random.default_rng(1).integers(0, 1 << 31, 200_000, dtype=np.uint32) << np.uint32(1)
+
+    def seconds(chunks):
+        lists = np.array_split(np.concatenate([name, np.roll(name, 70_000)]), chunks)
+        start = time.process_time()
+        found = repeats.names_in_two(lists)
+        assert sum(map(len, found)) >= 0.99 * 2 * len(name)
+        return time.process_time() - start
+
+    assert seconds(400) < 10 * seconds(4) + 0.2
