@@ -30,6 +30,8 @@ rule.  Older versions stay in place for readers that still use them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -164,16 +166,23 @@ class FeedSink:
                 "late", F.coalesce(F.col("period_end") < F.col("watermark"), F.lit(False)))
             rows.write.mode("overwrite").parquet(join_path(self.path("rows"), part))
             written = spark.read.parquet(join_path(self.path("rows"), part))
-            self._merge(accepted_view(written), batch_id)
-            if earlier is not None:
-                continued = [r[0] for r in earlier.join(periods, "load_id", "left_semi").select("load_id").distinct().collect()]
-                if continued:
-                    before = spark.read.parquet(self.path("rows")).where((F.col("batch") < batch_id) & F.col("load_id").isin(continued))
-                    written = written.unionByName(before.drop("batch"))
-            load_stats(written).write.mode("overwrite").parquet(join_path(self.path("loads"), part))
+            # both only read the written rows, so the summary fills the cores that the merge leaves idle
+            with ThreadPoolExecutor(1) as pool:
+                summary = pool.submit(self._sum_up, written, earlier, periods, batch_id)
+                self._merge(accepted_view(written), batch_id)
+                summary.result()
         finally:
             periods.unpersist()
 
+    def _sum_up(self, written: DataFrame, earlier: DataFrame | None, periods: DataFrame, batch_id: int) -> None:
+        """Write the summary of the batch's loads, with the rows that ``earlier`` batches hold of them."""
+        if earlier is not None:
+            continued = [r[0] for r in earlier.join(periods, "load_id", "left_semi").select("load_id").distinct().collect()]
+            if continued:
+                before = written.sparkSession.read.parquet(self.path("rows")).where((F.col("batch") < batch_id) & F.col("load_id").isin(continued))
+                written = written.unionByName(before.drop("batch"))
+        load_stats(written).write.mode("overwrite").parquet(join_path(self.path("loads"), f"batch={batch_id}"))
+
     def _merge(self, good: DataFrame, batch_id: int) -> None:
         """Write and commit the changes in ``good``, with the smaller versions of their periods folded in."""
         spark, period = good.sparkSession, F.coalesce(F.col("period_end").cast("string"), F.lit("none"))

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import threading
 
 import pytest
 
@@ -136,3 +137,17 @@ def test_a_late_row_does_not_rewrite_its_period(spark, scratch):
     assert feed.current_versions(spark, target) == {"2026-03-01": {0: 50, 2: 2}}
     batch = feed.current_from(feed.accepted(spark.createDataFrame(rows, DEPLETIONS_SCHEMA)))
     assert sorted(feed.read_current(spark, target).collect()) == sorted(batch.collect())
+
+
+def test_loads_are_summed_up_while_the_current_table_is_merged(spark, scratch, monkeypatch):
+    begun, stats, merge = threading.Event(), feed.load_stats, feed.FeedSink._merge
+    monkeypatch.setattr(feed, "load_stats", lambda rows: begun.set() or stats(rows))
+
+    def wait(self, good, batch_id):
+        assert begun.wait(60)
+        merge(self, good, batch_id)
+
+    monkeypatch.setattr(feed.FeedSink, "_merge", wait)
+    feed.FeedSink(scratch)(spark.createDataFrame(load_rows(), DEPLETIONS_SCHEMA), 0)
+    assert feed.read_output(spark, scratch, "loads").count() == 3
+    assert feed.read_current(spark, scratch).count() == 3
