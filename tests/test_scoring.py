@@ -106,3 +106,22 @@ def test_few_store_rows_are_scored_by_all_tasks(spark):
     scored = sc.score_all(stores, products)
     assert scored.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert scored.count() == 64
+
+
+def test_more_stores_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    u, v, stores, products = model(spark, n_s=2 * fewest + 6)
+    monkeypatch.setattr(sc, "TASK_STORES", 2)
+    scored = sc.score_all(stores, products)
+    assert scored.rdd.getNumPartitions() == fewest + 3
+    assert sum(r.score for r in scored.collect()) == (u @ v.T).sum()
+
+
+def test_codes_and_ratings_stay_with_their_scores(spark):
+    codes = ['say "a"', "back\\slash", "two\nlines", "é, ü"]  # made up for this test
+    stores = spark.createDataFrame([("s0", [2.0], [(1, 0.5), (3, 1.5)]), ("s1", [1.0], None)],
+                                   "store string, features array<float>, cells array<struct<product_idx int, rating double>>")
+    products = spark.createDataFrame([(c, i, [float(i)]) for i, c in enumerate(codes)], "product string, product_idx int, features array<float>")
+    got = {(r.store, r.product): (r.score, r.actual) for r in sc.score_all(stores, products, with_actual=True).collect()}
+    rated = {("s0", 1): 0.5, ("s0", 3): 1.5}
+    assert got == {(s, c): (w * i, rated.get((s, i), 0.0)) for s, w in (("s0", 2.0), ("s1", 1.0)) for i, c in enumerate(codes)}
