@@ -45,6 +45,8 @@ from shelfcast.sources.tables import DEPLETIONS_SCHEMA, check_files, check_parqu
 WATERMARK_DAYS = 14
 #: A version of a period is folded into new changes unless it holds more than this many times their rows.
 FOLD_RATIO = 2
+#: Periods that a task writes at once; only rows of further periods have to be sorted first.
+OPEN_PERIODS = 32
 CURRENT_KEY = ["market", "store", "product", "period_end"]
 FEED_COLUMNS = [f.name for f in DEPLETIONS_SCHEMA.fields]
 COMMIT_SCHEMA = "period string, version long, size long"
@@ -198,6 +200,8 @@ class FeedSink:
                 folded[name][version] = kept.pop(version)
             versions[name] = {**kept, batch_id: size}
         rows = good.unionByName(_stored(spark, self.target, folded)) if any(folded.values()) else good
+        # a stream's batches have a session of their own, so this setting ends with the stream
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_PERIODS)
         current_from(rows).withColumn("period", period).write.mode("overwrite").partitionBy("period").parquet(
             join_path(self.path("current"), f"batch={batch_id}"))
         commit = [(name, version, size) for name, kept in versions.items() for version, size in kept.items()]

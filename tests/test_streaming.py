@@ -151,3 +151,12 @@ def test_loads_are_summed_up_while_the_current_table_is_merged(spark, scratch, m
     feed.FeedSink(scratch)(spark.createDataFrame(load_rows(), DEPLETIONS_SCHEMA), 0)
     assert feed.read_output(spark, scratch, "loads").count() == 3
     assert feed.read_current(spark, scratch).count() == 3
+
+
+def test_changes_of_several_periods_are_written_unsorted(spark, scratch):
+    own = spark.newSession()
+    rows = own.range(40).selectExpr("'AL' as market", "'0000001' as store", "'000001' as product",
+                                    "date_add(date'2026-01-04', cast(id as int) % 20) as period_end", "double(id) as raw_quantity", "id as load_id")
+    feed.FeedSink(scratch)._merge(rows, 0)
+    assert int(own.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 20
+    assert {r.period_end.day: r.raw_quantity for r in feed.read_current(own, scratch).collect()} == {4 + i: 20.0 + i for i in range(20)}
